@@ -30,3 +30,11 @@ def write_params(spark: SparkSession, name: str, params: dict, path: str | None
 
 def read_params(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first()[0])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)

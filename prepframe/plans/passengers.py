@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from prepframe.functions import stats, text
 from prepframe.functions.columns import col, missing as is_missing
-from prepframe.operators import encode, missing, outliers, profile, scale
+from prepframe.operators import encode, impute, missing, outliers, profile, scale
 from prepframe.plans.common import write_params, write_table
 from prepframe.sources.tables import passengers
 
@@ -170,6 +170,35 @@ def age_scaling_binning(spark: SparkSession, data_dir: str, bins: int = 5) -> Da
                      binner.lower_column(b).alias("bin_lower"), binner.upper_column(b).alias("bin_upper"))
 
 
+# -- k-nearest-neighbour imputation -------------------------------------------
+
+# Numeric passenger columns used as distance features, before the indicators.
+KNN_NUMERIC = ["survived", "pclass", "sibsp", "parch", "age", "fare"]
+# String columns turned into indicators (first level dropped) for the distance.
+KNN_ENCODED = ["sex", "embarked"]
+
+
+def knn_features(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Indicator-encode sex and embarked, then min-max scale every feature over all passengers."""
+    enc = encode.fit_one_hot(df, KNN_ENCODED, drop_first=True)
+    encoded = enc.transform(df.select(ID, *KNN_NUMERIC, *KNN_ENCODED))
+    features = KNN_NUMERIC + [name for c in KNN_ENCODED for name, _ in enc.output_columns(c)]
+    scaler = scale.fit_minmax(encoded, features)
+    scaled = encoded.select(ID, col("age").alias("age_observed"),
+                            *[scaler.scale_column(f).alias(f) for f in features])
+    return scaled, features
+
+
+def knn_age_imputation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Fill missing ages with the mean age of the k nearest passengers; write it beside the age."""
+    df = passengers(spark, data_dir)
+    scaled, features = knn_features(df)
+    filled = impute.knn_impute(scaled, ID, "age", features, k=k, slab_feature="fare",
+                               value_col="age_observed", output_col="age_knn")
+    out = filled.select(ID, F.col("age_observed").alias("age"), "age_knn")
+    return write_table(out, "passengers_age_imputed")
+
+
 # -- derived features ---------------------------------------------------------
 
 def age_band(age: Column) -> Column:

@@ -88,6 +88,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A path the file stream source accepts for a table.
+
+    A table stored as a folder of files is streamed from the folder. A table
+    stored as one file is streamed through a glob that matches that file alone
+    (its first letter as a one-character class), since the source lists folders.
+    """
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The raw table as delivered."""
     return spark.read.parquet(table_path(data_dir, name))
