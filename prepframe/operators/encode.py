@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepframe.functions.columns import col, is_string_type, missing, q
-from prepframe.operators.profile import distinct_counts
+from prepframe.operators.profile import small_distinct_counts
 
 MAX_LEVELS = 10_000
 RARE = "Rare"
@@ -105,9 +105,8 @@ def binary_columns(df: DataFrame, columns: list[str] | None = None) -> list[str]
              and (columns is None or f.name in columns)]
     if not cands:
         return []
-    rows = distinct_counts(df, cands).where(F.col("n_distinct") == 2).collect()
-    found = {r["column_name"] for r in rows}
-    return [c for c in cands if c in found]
+    counts = small_distinct_counts(df, cands)
+    return [c for c in cands if counts[c] == 2]
 
 
 @dataclass
@@ -149,9 +148,8 @@ def fit_one_hot(df: DataFrame, columns: list[str], drop_first: bool = True, dumm
 
 def one_hot_columns(df: DataFrame, low: int = 3, high: int = 10) -> list[str]:
     """Columns of any type with ``low`` to ``high`` distinct non-null values, in table order."""
-    rows = distinct_counts(df).where((F.col("n_distinct") >= low) & (F.col("n_distinct") <= high)).collect()
-    found = {r["column_name"] for r in rows}
-    return [c for c in df.columns if c in found]
+    counts = small_distinct_counts(df, limit=max(200, 4 * high))
+    return [c for c in df.columns if counts[c] is not None and low <= counts[c] <= high]
 
 
 @dataclass

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from prepframe.functions.columns import col
 from prepframe.operators.neighbors import knn_join
+from prepframe.session import materialize
 
 LOF_EPSILON = 1e-10
 OUTLIER_SCORE = -1.5
@@ -35,8 +36,8 @@ def lof_scores(df: DataFrame, id_col: str, features: list[str], n_neighbors: int
         return points.select(col(id_col), F.lit(None).cast("double").alias("lof_score"),
                              F.lit(None).cast("int").alias("label"))
     k = min(n_neighbors, n - 1)
-    edges = knn_join(points, points, k, features, id_col, metric="euclidean",
-                     exclude_self=True, slab_feature=slab_feature).checkpoint()
+    edges = materialize(knn_join(points, points, k, features, id_col, metric="euclidean",
+                                 exclude_self=True, slab_feature=slab_feature), "lof_edges")
     kdist = edges.where(F.col("rank") == k).select(F.col("qid").alias("nid"), F.col("dist").alias("kdist"))
     reach = edges.join(kdist, "nid").select("qid", "nid", F.greatest("dist", "kdist").alias("reach"))
     lrd = reach.groupBy("qid").agg((F.lit(1.0) / (F.avg("reach") + F.lit(LOF_EPSILON))).alias("lrd"))

@@ -116,6 +116,43 @@ def approx_column_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20, rsd:
                               cat_th, car_th).alias("role")).orderBy("pos").drop("pos")
 
 
+# Columns whose sketch estimate is below this get an exact count; far above any role threshold.
+SMALL_DISTINCT_LIMIT = 200
+
+
+def small_distinct_counts(df: DataFrame, columns: list[str] | None = None,
+                          limit: int = SMALL_DISTINCT_LIMIT) -> dict[str, int | None]:
+    """Exact distinct non-null counts for low-cardinality columns, None for the others.
+
+    A first aggregate estimates every column with a small HyperLogLog sketch; a
+    second collects the distinct values of the columns estimated under
+    ``limit`` (so each set stays small) and counts them exactly. A column
+    estimated above ``limit`` has far more than ``limit / 2`` values, which is
+    all a role or encoding decision needs. Neither pass unpivots the table.
+    """
+    columns = list(df.columns) if columns is None else list(columns)
+    if not columns:
+        return {}
+    est = df.agg(*[F.approx_count_distinct(F.when(~missing(df, c), col(c)), 0.05).alias(f"e{i}")
+                   for i, c in enumerate(columns)]).first()
+    small = [(i, c) for i, c in enumerate(columns) if est[f"e{i}"] < limit]
+    out: dict[str, int | None] = {c: None for c in columns}
+    if small:
+        sets = df.agg(*[F.size(F.collect_set(F.when(~missing(df, c), _distinct_key(df, c)))).alias(f"s{i}")
+                        for i, c in small]).first()
+        for i, c in small:
+            out[c] = int(sets[f"s{i}"])
+    return out
+
+
+def role_for(data_type: str, n_distinct: int | None, cat_th: int = 10, car_th: int = 20) -> str:
+    """The role rule for one column; None means more values than any threshold."""
+    big = n_distinct is None
+    if data_type == "string":
+        return HIGH_CARDINALITY if big or n_distinct > car_th else CATEGORICAL
+    return NUMERIC if big or n_distinct >= cat_th else CATEGORICAL
+
+
 class Roles:
     """Column names by role, fitted once from exact distinct counts."""
 
@@ -135,7 +172,16 @@ class Roles:
 
 
 def fit_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20) -> Roles:
-    return Roles(column_roles(df, cat_th, car_th).collect(), df)
+    """Column roles for later steps, from exact counts where they decide the role."""
+    limit = max(SMALL_DISTINCT_LIMIT, 4 * max(cat_th, car_th))
+    counts = small_distinct_counts(df, limit=limit)
+    rows = []
+    for f in df.schema.fields:
+        kind = "string" if is_string_type(f.dataType) else f.dataType.simpleString()
+        n = counts[f.name]
+        rows.append({"column_name": f.name, "data_type": kind, "n_distinct": n,
+                     "role": role_for(kind, n, cat_th, car_th)})
+    return Roles(rows, df)
 
 
 def encoding_candidates(df: DataFrame) -> DataFrame:

@@ -25,13 +25,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepframe.functions.columns import col
 
 DEFAULT_ACCURACY = 10000
-DEFAULT_MAX_COLLECT = 100_000
+DEFAULT_MAX_COLLECT = 20_000
 
 
 @dataclass
@@ -62,13 +63,16 @@ def _in_bracket(v: Column, t: _Target) -> Column:
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     extra_aggs: list[Column] | None = None,
                     accuracy: int = DEFAULT_ACCURACY,
-                    max_collect: int = DEFAULT_MAX_COLLECT
+                    max_collect: int = DEFAULT_MAX_COLLECT,
+                    cache: bool = False
                     ) -> tuple[dict[str, list[float | None]], dict[str, int], dict | None]:
     """Exact interpolated quantiles of each column at each probability.
 
     Returns ``(quantiles, counts, extras)``: quantiles maps a column to one value
     per probability (None when the column has no values), counts maps it to its
     non-null count, and extras maps the names of ``extra_aggs`` to their values.
+    ``extra_aggs`` may refer only to the quantile columns. With ``cache`` the
+    projected columns are persisted (memory, then disk) while the passes run.
     """
     extra_aggs = list(extra_aggs or [])
     for p in probs:
@@ -77,6 +81,20 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     if not columns:
         row = df.agg(*extra_aggs).first() if extra_aggs else None
         return {}, {}, (row.asDict() if row else None)
+    # the passes below read only these columns; keep them for the few passes of the fit
+    names = list(dict.fromkeys(columns))
+    df = df.select(*[_value(c).alias(c) for c in names])
+    if cache:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact(df, columns, probs, extra_aggs, accuracy, max_collect)
+    finally:
+        if cache:
+            df.unpersist()
+
+
+def _exact(df: DataFrame, columns: list[str], probs: list[float], extra_aggs: list[Column],
+           accuracy: int, max_collect: int):
 
     margin = 2.0 / accuracy
     bracket_probs = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 1)})
@@ -113,8 +131,17 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     t.below, t.within, t.ready = 0, n, True
                 targets[(c, r)] = t
 
-    _narrow(df, targets, counts, accuracy, max_collect)
-    values = _collect_ranks(df, targets)
+    # brackets expected to hold more than max_collect rows are narrowed first
+    big = {key: t for key, t in targets.items()
+           if not t.ready and counts[t.column] * 4 / accuracy > max_collect}
+    if big:
+        _narrow(df, big, counts, accuracy, max_collect)
+    values, failed = _segment_pass(df, targets, max_collect)
+    if failed:
+        for t in failed.values():
+            t.ready = False
+        _narrow(df, failed, counts, accuracy, max_collect)
+        values.update(_collect_ranks(df, failed))
 
     result: dict[str, list[float | None]] = {}
     for c in columns:
@@ -132,22 +159,98 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     return result, counts, extras
 
 
+def _segment_pass(df: DataFrame, targets: dict, max_collect: int) -> tuple[dict, dict]:
+    """One pass that yields both the exact count below every bracket and the values inside it.
+
+    For each column, every row contributes one element: its value when it lies in
+    one of the column's brackets, otherwise the index of the gap between bracket
+    edges it falls in. Grouped by (column, gap, value), the result is small, and
+    the count below a bracket is the sum over the gaps and values under its lower
+    edge. Targets whose rank turns out not to lie in their bracket are returned as
+    failed, for the narrowing loop.
+    """
+    if not targets:
+        return {}, {}
+    by_col: dict[str, list[_Target]] = {}
+    for t in targets.values():
+        by_col.setdefault(t.column, []).append(t)
+    cols = list(by_col)
+    edges = {c: sorted({e for t in by_col[c] for e in (t.lo, t.hi) if e is not None}) for c in cols}
+    items = []
+    for i, c in enumerate(cols):
+        v = col(c)
+        inside = F.lit(False)
+        for lo, hi in {(t.lo, t.hi) for t in by_col[c]}:
+            inside = inside | _in_bracket(v, _Target(c, 0, lo, hi))
+        gap = F.lit(0)
+        for e in edges[c]:
+            gap = gap + (v > F.lit(e)).cast("int")
+        items.append(F.when(v.isNotNull(), F.struct(F.lit(i).alias("c"),
+                                                   F.when(inside, F.lit(-1)).otherwise(gap).alias("g"),
+                                                   F.when(inside, v).alias("v"))))
+    cap = max_collect * 2 * sum(len({(t.lo, t.hi) for t in ts}) for ts in by_col.values()) \
+        + sum(len(e) + 1 for e in edges.values())
+    rows = (df.select(F.explode(F.filter(F.array(*items), lambda e: e.isNotNull())).alias("e"))
+            .select("e.c", "e.g", "e.v").groupBy("c", "g", "v").count()
+            .limit(cap + 1).collect())
+    if len(rows) > cap:
+        return {}, dict(targets)
+    inside_vals: dict[str, list[tuple[float, int]]] = {c: [] for c in cols}
+    gaps: dict[str, dict[int, int]] = {c: {} for c in cols}
+    for r in rows:
+        c = cols[r["c"]]
+        if r["g"] == -1:
+            inside_vals[c].append((r["v"], r["count"]))
+        else:
+            gaps[c][r["g"]] = gaps[c].get(r["g"], 0) + r["count"]
+    for c in cols:
+        inside_vals[c].sort()
+    values, failed = {}, {}
+    for key, t in targets.items():
+        c, e = t.column, edges[t.column]
+        if t.lo is None:
+            below = 0
+        else:
+            below = sum(n for v, n in inside_vals[c] if v < t.lo)
+            below += sum(n for g, n in gaps[c].items() if g < len(e) and e[g] <= t.lo)
+        chosen = [(v, n) for v, n in inside_vals[c]
+                  if (t.lo is None or v >= t.lo) and (t.hi is None or v <= t.hi)]
+        seen, need = 0, t.rank - below
+        found = None
+        if need >= 0:
+            for v, n in chosen:
+                seen += n
+                if seen > need:
+                    found = v
+                    break
+        if found is None:
+            t.lo, t.hi = (None if need < 0 else t.lo), (None if need >= 0 else t.hi)
+            failed[key] = t
+        else:
+            values[key] = found
+    return values, failed
+
+
 def _narrow(df: DataFrame, targets: dict, counts: dict, accuracy: int, max_collect: int) -> None:
     """Check and tighten brackets until each holds its rank and is small enough."""
     for _ in range(12):
         open_targets = [t for t in targets.values() if not t.ready]
         if not open_targets:
             return
+        # targets sharing a column and bracket share their counts
+        keys: dict[tuple, int] = {}
+        for t in open_targets:
+            keys.setdefault((t.column, t.lo, t.hi), len(keys))
         exprs = []
-        for i, t in enumerate(open_targets):
-            v = _value(t.column)
-            below = F.lit(0) if t.lo is None else F.count_if(v < F.lit(t.lo))
+        for (c, lo, hi), i in keys.items():
+            v = col(c)
+            below = F.lit(0) if lo is None else F.count_if(v < F.lit(lo))
             exprs.append(below.alias(f"b{i}"))
-            exprs.append(F.count_if(_in_bracket(v, t)).alias(f"w{i}"))
-            exprs.append(F.approx_count_distinct(F.when(_in_bracket(v, t), v)).alias(f"d{i}"))
+            exprs.append(F.count_if(_in_bracket(v, _Target(c, 0, lo, hi))).alias(f"w{i}"))
         row = df.agg(*exprs).first()
-        refine = []
-        for i, t in enumerate(open_targets):
+        large = []
+        for t in open_targets:
+            i = keys[(t.column, t.lo, t.hi)]
             t.below, t.within = int(row[f"b{i}"]), int(row[f"w{i}"])
             if t.below > t.rank:
                 t.lo, t.below = None, 0
@@ -155,11 +258,20 @@ def _narrow(df: DataFrame, targets: dict, counts: dict, accuracy: int, max_colle
             if t.below + t.within <= t.rank:
                 t.hi = None
                 continue
-            # the collect step groups by value, so distinct values bound its size
-            if t.within <= max_collect or int(row[f"d{i}"]) <= max_collect // 2:
+            if t.within <= max_collect:
                 t.ready = True
             else:
-                refine.append(t)
+                large.append(t)
+        refine = []
+        if large:
+            # the collect step groups by value, so distinct values bound its size
+            row = df.agg(*[F.approx_count_distinct(F.when(_in_bracket(_value(t.column), t), _value(t.column)))
+                           .alias(f"d{i}") for i, t in enumerate(large)]).first()
+            for i, t in enumerate(large):
+                if int(row[f"d{i}"]) <= max_collect // 2:
+                    t.ready = True
+                else:
+                    refine.append(t)
         if refine:
             margin = 2.0 / accuracy
             exprs = []
@@ -189,8 +301,7 @@ def _collect_ranks(df: DataFrame, targets: dict) -> dict[tuple[str, int], float]
         v = _value(c)
         probe = _Target(c, 0, lo, hi)
         items.append(F.when(_in_bracket(v, probe), F.struct(F.lit(bid).alias("b"), v.alias("v"))))
-    exploded = (df.select(F.explode(F.array(*items)).alias("e"))
-                .where(F.col("e").isNotNull())
+    exploded = (df.select(F.explode(F.filter(F.array(*items), lambda e: e.isNotNull())).alias("e"))
                 .select("e.b", "e.v"))
     rows = exploded.groupBy("b", "v").count().collect()
     per_bracket: dict[int, list[tuple[float, int]]] = {}

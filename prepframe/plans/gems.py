@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from prepframe.functions.columns import col, numeric_columns
 from prepframe.operators import lof, missing, outliers, profile
 from prepframe.plans.common import write_table
+from prepframe.session import materialize
 from prepframe.sources.tables import gems
 
 ID = "gem_id"
@@ -46,7 +47,7 @@ def lof_score_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_gems(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
-    s = scores(spark, data_dir).checkpoint()
+    s = materialize(scores(spark, data_dir), "gem_lof_scores")
     th = lof.threshold_at_rank(s, ID, CUT_RANK)
     table = gems(spark, data_dir).join(s.select(ID, "lof_score"), ID)
     return table, th

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prepframe.plans.common import write_table
-from prepframe.session import ensure_checkpoint_dir
+from prepframe.session import materialize
 from prepframe.sources import manifest
 from prepframe.sources.tables import manifest_lines
 
@@ -17,7 +17,6 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write malformed lines to the quarantine and good lines to the typed passenger table."""
-    ensure_checkpoint_dir(spark)
-    parsed = parsed_lines(spark, data_dir).checkpoint()
+    parsed = materialize(parsed_lines(spark, data_dir), "manifest_parsed")
     write_table(manifest.quarantined(parsed), "manifest_quarantine")
     return write_table(manifest.good_rows(parsed), "manifest_passengers")

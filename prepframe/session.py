@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.prepframe.outputDir"
 
@@ -83,3 +83,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(ckpt)
     else:
         spark.sparkContext.setCheckpointDir(output_root(spark) + "/checkpoints")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to the shared output folder and read it back.
+
+    Later steps then start from files instead of recomputing the lineage, and a
+    lost executor costs a re-read rather than a recomputation. One job writes the
+    table (a reliable ``checkpoint`` of an unpersisted plan computes it twice).
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"_stages/{label}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
