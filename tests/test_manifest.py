@@ -37,3 +37,24 @@ def test_every_missing_token_reads_as_null(spark):
     out = manifest.good_rows(parsed).collect()
     assert len(out) == len(tokens)
     assert all(r["age"] is None and r["fare"] is None and r["cabin"] is None for r in out)
+
+
+def test_read_csv_files_with_tokens_and_quotes(spark, scratch_dir):
+    from prepframe.sources.csv import read_csv
+    # made-up passenger file for the test
+    text = ("PassengerId,Survived,Name,Age,Fare,Cabin\n"
+            '1,0,"Doe, Mr. John",22,7.25,\n'
+            '2,1,"Roe, Mrs. Ann ""Annie""",NA,71.2833,C85\n'
+            "3,1,\"Poe, Miss. Eve\",#N/A,nan,null\n")
+    path = f"{scratch_dir}/people"
+    import os
+    os.makedirs(path)
+    with open(f"{path}/part-1.csv", "w") as fh:
+        fh.write(text)
+    df = read_csv(spark, path)
+    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+    assert types == {"PassengerId": "bigint", "Survived": "bigint", "Name": "string", "Age": "bigint",
+                     "Fare": "double", "Cabin": "string"}
+    rows = {r["PassengerId"]: r for r in df.collect()}
+    assert rows[2]["Name"] == 'Roe, Mrs. Ann "Annie"' and rows[2]["Age"] is None
+    assert rows[3]["Fare"] is None and rows[3]["Cabin"] is None and rows[1]["Cabin"] is None
