@@ -115,3 +115,16 @@ def test_knn_impute_matches_brute_force(spark):
     exp[rec] = fill
     assert np.allclose(got["t_knn"].to_numpy(), exp)
     assert np.array_equal(got["t_knn"].to_numpy()[don], target[don])
+
+
+def test_knn_join_with_a_hot_repeated_point(spark):
+    rng = np.random.default_rng(9)
+    pts = rng.normal(size=(600, 2))
+    pts[:250] = [0.5, -0.25]                                   # a third and more of the rows repeat one point
+    ids = np.arange(1, 601)
+    df = spark.createDataFrame(pd.DataFrame({"id": ids, "a": pts[:, 0], "b": pts[:, 1]}))
+    k = 5
+    got = neighbors.knn_join(df, df, k, ["a", "b"], "id", block_size=64).toPandas().sort_values(["qid", "rank"])
+    order, nd = brute_knn(pts, ids, k)
+    assert (got["nid"].to_numpy() == ids[order].ravel()).all()
+    assert np.allclose(got["dist"].to_numpy(), nd.ravel())
