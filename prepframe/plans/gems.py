@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepframe.functions.columns import col, numeric_columns
-from prepframe.operators import lof, missing, outliers, profile
+from prepframe.operators import lof, missing, outliers, profile, scale
 from prepframe.plans.common import write_table
 from prepframe.session import materialize
 from prepframe.sources.tables import gems
@@ -42,6 +42,19 @@ def lof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores(spark, data_dir)
 
 
+def lof_scaled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LOF score and label of every complete gem on min-max scaled measurements.
+
+    On the raw measurements price (hundreds to thousands) outweighs carat and the
+    sizes in millimetres, so the neighbours are mostly the gems of similar price.
+    Scaling each measurement to [0, 1] over the complete rows gives every one the
+    same weight in the distance.
+    """
+    complete = missing.complete_rows(gems(spark, data_dir), MEASUREMENTS)
+    scaled = scale.fit_minmax(complete, MEASUREMENTS).transform(complete)
+    return lof.lof_scores(scaled, ID, MEASUREMENTS, n_neighbors=20)
+
+
 def lof_score_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return lof.lowest_scores(scores(spark, data_dir), ID, SCORE_CURVE_LENGTH)
 

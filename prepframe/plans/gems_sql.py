@@ -56,3 +56,13 @@ SELECT g.*, scored.lof_score FROM gems g JOIN scored USING (gem_id) WHERE scored
 
 LOF_CLEANING_SQL = f"""WITH scored AS ({_SCORED})
 SELECT g.*, scored.lof_score FROM gems g JOIN scored USING (gem_id) WHERE scored.lof_score >= {_TH}"""
+
+# Measurements scaled to [0, 1] over the complete rows; a constant measurement scales to 0.
+_SCALED = ("s0 AS (SELECT " + ", ".join(f"min({m}) AS lo_{m}, max({m}) AS hi_{m}" for m in _M) + " FROM c), "
+           "sc AS (SELECT gem_id, " + ", ".join(
+               f"CASE WHEN hi_{m} = lo_{m} THEN 0.0 "
+               f"ELSE (CAST({m} AS DOUBLE) - lo_{m}) / (hi_{m} - lo_{m}) END AS {m}" for m in _M)
+           + " FROM c, s0)")
+
+LOF_SCALED_SCORES_SQL = (LOF_SCORES_SQL.replace("FROM c)", "FROM sc)").replace("FROM c a JOIN c b", "FROM sc a JOIN sc b")
+                         .replace(f"{G_CTE},", f"{G_CTE}, {_SCALED},", 1))

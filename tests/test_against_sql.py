@@ -66,6 +66,7 @@ CASES = {
     "gem_outlier_counts": (gems.outlier_counts, gems_sql.OUTLIER_COUNTS_SQL),
     "gem_price_histogram": (gems.price_histogram, gems_sql.PRICE_HISTOGRAM_SQL),
     "gem_lof_scores": (gems.lof_scores, gems_sql.LOF_SCORES_SQL),
+    "gem_lof_scaled_scores": (gems.lof_scaled_scores, gems_sql.LOF_SCALED_SCORES_SQL),
     "gem_lof_score_curve": (gems.lof_score_curve, gems_sql.LOF_SCORE_CURVE_SQL),
     "gem_lof_outliers": (gems.lof_outliers, gems_sql.LOF_OUTLIERS_SQL),
     "gem_lof_cleaning": (gems.lof_cleaning, gems_sql.LOF_CLEANING_SQL),

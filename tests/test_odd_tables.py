@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from prepframe.plans import gems, loans, manifests, passengers, reviews
@@ -45,8 +46,9 @@ def test_incomplete_and_complete_partition(spark, odd_dir):
     assert a + b == passenger_table(spark, odd_dir).count()
 
 
-def test_lof_scores_are_negative(spark, odd_dir):
-    s = gems.lof_scores(spark, odd_dir)
+@pytest.mark.parametrize("job", [gems.lof_scores, gems.lof_scaled_scores])
+def test_lof_scores_are_negative(spark, odd_dir, job):
+    s = job(spark, odd_dir)
     assert s.where(F.col("lof_score") >= 0).count() == 0
     assert s.count() == s.select("gem_id").distinct().count()
 
