@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepframe.functions.columns import clean_nan, col, non_string_columns, string_columns
-from prepframe.operators import correlation, encode, missing, outliers, profile, scale
+from prepframe.operators import correlation, encode, impute, missing, outliers, profile, scale
 from prepframe.plans.common import write_params, write_table
+from prepframe.session import materialize
 from prepframe.sources.tables import (LOAN_APPLICATION_SCHEMA, check_schema, drop_copies,
                                       loan_applications, read_table)
 
@@ -22,6 +23,11 @@ ID = "sk_id_curr"
 TARGET = "target"
 INCOME = "amt_income_total"
 MONEY_AMOUNTS = ["amt_income_total", "amt_credit", "amt_annuity", "amt_goods_price"]
+# Days-employed value written for every retired applicant: a placeholder, not a duration.
+DAYS_EMPLOYED_PLACEHOLDER = 365243
+# The three external credit scores, and the applicant measures the nearest neighbours are found on.
+EXT_SOURCES = ["ext_source_1", "ext_source_2", "ext_source_3"]
+EXT_SOURCE_FEATURES = MONEY_AMOUNTS + ["cnt_children", "days_birth", "days_employed"]
 
 
 def numeric_role_columns(df: DataFrame) -> list[str]:
@@ -193,3 +199,30 @@ def rare_encoding(spark: SparkSession, data_dir: str, rare_perc: float = 0.01) -
     enc = encode.fit_rare_encoder(df, cols, rare_perc)
     write_params(spark, "loan_rare_levels", {"rare_perc": rare_perc, "frequent": enc.frequent})
     return write_table(enc.transform(df.select(ID, *cols)), "loan_applications_rare_encoded")
+
+
+def ext_source_knn_imputation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Fill each missing external score with the mean score of the k nearest applications.
+
+    Distances are nan-Euclidean over the min-max scaled amounts, children count,
+    age and employment length (placeholder days read as missing) and the other
+    two external scores, so a score is filled from applicants alike in all of
+    them; donors are the applications that have the score. Slabs of the kNN
+    search run along age, which every application has and which spreads evenly.
+    One row per application: the scores as given and the filled ``*_knn`` scores.
+    """
+    df = loan_applications(spark, data_dir)
+    df = df.withColumn("days_employed",
+                       F.when(col("days_employed") != DAYS_EMPLOYED_PLACEHOLDER, col("days_employed")))
+    features = EXT_SOURCE_FEATURES + EXT_SOURCES
+    scaler = scale.fit_minmax(df, features)
+    scaled = materialize(df.select(ID, *[col(c).alias(f"{c}_observed") for c in EXT_SOURCES],
+                                   *[scaler.scale_column(f).alias(f) for f in features]), "loans_ext_scaled")
+    out = scaled.select(ID, *[f"{c}_observed" for c in EXT_SOURCES])
+    for c in EXT_SOURCES:
+        others = EXT_SOURCE_FEATURES + [s for s in EXT_SOURCES if s != c]
+        filled = impute.knn_impute(scaled.select(ID, c, f"{c}_observed", *others), ID, c, others, k=k,
+                                   slab_feature="days_birth", value_col=f"{c}_observed", output_col=f"{c}_knn")
+        out = out.join(materialize(filled.select(ID, f"{c}_knn"), f"loans_{c}_knn"), ID)
+    return write_table(out.select(ID, *[x for c in EXT_SOURCES for x in (F.col(f"{c}_observed").alias(c), f"{c}_knn")]),
+                       "loan_ext_sources_imputed")

@@ -128,3 +128,50 @@ def test_knn_join_with_a_hot_repeated_point(spark):
     order, nd = brute_knn(pts, ids, k)
     assert (got["nid"].to_numpy() == ids[order].ravel()).all()
     assert np.allclose(got["dist"].to_numpy(), nd.ravel())
+
+
+def brute_nan_knn_fill(x: np.ndarray, target: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Mean target of the k nearest donors by nan-Euclidean distance; the donors' mean with no shared feature."""
+    m = x.shape[1]
+    rec, don = np.isnan(target), ~np.isnan(target)
+    d, dids = x[don], ids[don]
+    out = target.copy()
+    fills = []
+    for q in np.array_split(x[rec], max(1, rec.sum() // 500)):
+        acc = np.zeros((len(q), len(d)))
+        sh = np.zeros_like(acc)
+        for f in range(m):
+            diff = q[:, f][:, None] - d[:, f][None, :]
+            ok = ~np.isnan(diff)
+            acc += np.where(ok, diff * diff, 0)
+            sh += ok
+        with np.errstate(divide="ignore", invalid="ignore"):
+            dist = np.sqrt(m / sh * acc)
+        dist[sh == 0] = np.inf
+        order = np.lexsort((np.broadcast_to(dids, dist.shape), dist), axis=-1)[:, :k]
+        fill = target[don][order].mean(1)
+        fill[~np.isfinite(np.take_along_axis(dist, order, 1)).any(1)] = target[don].mean()
+        fills.append(fill)
+    out[rec] = np.concatenate(fills) if fills else []
+    return out
+
+
+def test_loan_ext_source_imputation_matches_brute_force(spark, odd_dir):
+    from prepframe.plans import loans
+    from prepframe.sources.tables import loan_applications
+
+    got = loans.ext_source_knn_imputation(spark, odd_dir).toPandas().set_index(loans.ID).sort_index()
+    src = loan_applications(spark, odd_dir).toPandas().set_index(loans.ID).sort_index()
+    assert got.index.equals(src.index)
+    src["days_employed"] = src["days_employed"].where(src["days_employed"] != loans.DAYS_EMPLOYED_PLACEHOLDER)
+    feats = loans.EXT_SOURCE_FEATURES + loans.EXT_SOURCES
+    x = src[feats].astype("float64")
+    lo, hi = x.min(), x.max()
+    scaled = (x - lo) / (hi - lo)
+    ids = src.index.to_numpy()
+    for c in loans.EXT_SOURCES:
+        others = loans.EXT_SOURCE_FEATURES + [s for s in loans.EXT_SOURCES if s != c]
+        target = src[c].astype("float64").to_numpy()
+        exp = brute_nan_knn_fill(scaled[others].to_numpy(), target, ids, 5)
+        assert np.allclose(got[f"{c}_knn"].to_numpy(), exp), c
+        assert np.array_equal(got[c].to_numpy(), target, equal_nan=True)
