@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prepframe.plans.common import write_table
 from prepframe.session import materialize
 from prepframe.sources import manifest
+from prepframe.sources.csv import read_csv
 from prepframe.sources.tables import manifest_lines
 
 
@@ -20,3 +21,15 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = materialize(parsed_lines(spark, data_dir), "manifest_parsed")
     write_table(manifest.quarantined(parsed), "manifest_quarantine")
     return write_table(manifest.good_rows(parsed), "manifest_passengers")
+
+
+def csv_files_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read manifest CSV files under ``path`` into typed columns named by their header line.
+
+    Each file starts with its header; missing-value tokens read as null, and a
+    column is bigint or double when every present cell parses as one. Lines are
+    not checked against the passenger schema here (``csv_ingest`` does that), so
+    a malformed line keeps its cells as the CSV parser splits them. Files kept in
+    ``file_name=...`` folders give each row the name of its file.
+    """
+    return read_csv(spark, path, header=True)
