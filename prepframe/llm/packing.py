@@ -7,7 +7,9 @@ round, where several groups pack together again, until one group is left.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import cache
 from math import ceil
 
 import numpy as np
@@ -23,19 +25,24 @@ CAPACITY = 4096
 GROUP_PIECES = 50_000
 FAN_IN = 16
 ROOMIEST = 512
-_REMEMBER = 300_000
+_REMEMBER = 1_000_000
+_MARKS_AT_END = re.compile(rb"(?<=[a-z])([.,;:!?|*$%&#]+)(?=\s|$)")
 
 
 class _Ids(dict):
-    """Token ids of words, as little-endian 32-bit numbers; a frequent word is tokenized once.
+    """Token ids of words, as little-endian 32-bit numbers; a word is tokenized once in each Python process.
 
-    Holds for tokenizers that never join text across white space.
+    Holds for tokenizers that lower-case text and never join it across white space or from letters to marks: letters
+    may then be lower-cased first, and marks at the end of a word be cut off, to have fewer different words.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
 
+    def of_text(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, _MARKS_AT_END.sub(rb" \1", text.lower()).split()))
+
     def __missing__(self, word: bytes) -> bytes:
         ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= 40:
@@ -45,25 +52,30 @@ class _Ids(dict):
         return ids
 
 
+@cache
+def _ids_of(path: str) -> _Ids:
+    return _Ids(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                  end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:
     """The token ids of whole texts with ``end_id`` behind each, cut into pieces of at most ``capacity``.
 
     Returns ``id_col``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit numbers). Null and empty texts
-    are one piece with ``end_id`` alone. The tokenizer must split at white space and drop it; its file must be readable
+    are one piece with ``end_id`` alone. The tokenizer must lower-case text, drop white space and keep letters and marks apart; its file must be readable
     under ``tokenizer_path`` on every executor.
     """
     end = np.array([end_id], "<u4").tobytes()
     step = 4 * capacity
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Ids(tokenizer_path)
+        known = _ids_of(tokenizer_path)
         for batch in batches:
             for some in range(0, batch.num_rows, 1000):
                 part = batch.slice(some, 1000)
                 row, piece, ids = [], [], []
                 for i, text in enumerate(raw_texts(part.column(1))):
-                    all_ids = b"".join(map(known.__getitem__, text.split())) + end
+                    all_ids = known.of_text(text) + end
                     cuts = range(0, len(all_ids), step)
                     row += [i] * len(cuts)
                     piece += range(len(cuts))

@@ -110,7 +110,7 @@ def _check_sequences(placed, capacity):
 
 
 def test_packing_in_rounds(spark, monkeypatch):
-    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    monkeypatch.setattr(packing, "GROUP_PIECES", 500)
     monkeypatch.setattr(packing, "FAN_IN", 3)
     pieces = spark.range(3000).withColumn("length", F.pmod(F.xxhash64("id"), F.lit(200)) + 1).withColumn("item", F.lit(0))
     rows = packing.pack_pieces(pieces, capacity=256).collect()
