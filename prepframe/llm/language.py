@@ -32,6 +32,7 @@ class LanguageModel:
 
     def __init__(self, counts: dict[str, np.ndarray], languages: list[str]):
         self.languages = languages
+        self.backed: dict[str, tuple[np.ndarray | float, int]] = {}
         self.words = dict(zip(counts, self._log_rates(np.array(list(counts.values()), float).reshape(len(counts), len(languages)))))
         grams: dict[str, np.ndarray] = {}
         for word, count in counts.items():
@@ -55,11 +56,22 @@ class LanguageModel:
             for i in range(len(padded) - size + 1):
                 yield padded[i:i + size]
 
-    def _back_off(self, gram: str) -> list[np.ndarray]:
-        known = self.grams.get(gram)
-        if known is not None:
-            return [known]
-        return self._back_off(gram[:-1]) + self._back_off(gram[1:]) if len(gram) > 1 else []
+    def _back_off(self, gram: str) -> tuple[np.ndarray | float, int]:
+        """Sum and number of the log frequencies that stand for an n-gram; remembered for the next word."""
+        found = self.backed.get(gram)
+        if found is None:
+            known = self.grams.get(gram)
+            if known is not None:
+                found = known, 1
+            elif len(gram) > 1:
+                (a, m), (b, n) = self._back_off(gram[:-1]), self._back_off(gram[1:])
+                found = a + b, m + n
+            else:
+                found = 0.0, 0
+            if len(self.backed) > _FORGET_AFTER:
+                self.backed.clear()
+            self.backed[gram] = found
+        return found
 
     def score(self, word: str) -> np.ndarray:
         """Evidence of one word for each language."""
@@ -68,8 +80,8 @@ class LanguageModel:
             return known
         padded = f"^{word}$"
         size = min(MAX_GRAM, len(padded))
-        found = [v for i in range(len(padded) - size + 1) for v in self._back_off(padded[i:i + size])]
-        return np.mean(found, axis=0) if found else np.zeros(len(self.languages), np.float32)
+        found = [self._back_off(padded[i:i + size]) for i in range(len(padded) - size + 1)]
+        return sum(v for v, _ in found) / max(1, sum(n for _, n in found))
 
 
 class _Scores(dict):
