@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from prepframe.session import materialize
+from prepframe.llm.tables import write_for_now
 
 
 def unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -47,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     gathered in one task, and is written to the shared folder. Links of an id to itself and nulls are ignored.
     """
     pair = lambda a, b: links.select(F.col(a).alias("a"), F.col(b).alias("b"))
-    state = materialize(pair("a", "b").filter("a > b").union(pair("b", "a").filter("a > b")).distinct(), "links")
+    state, remove = write_for_now(pair("a", "b").filter("a > b").union(pair("b", "a").filter("a > b")).distinct(), "links")
     measure = lambda d: d.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     before = measure(state)
     while before[0]:
@@ -56,7 +56,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = _with_least(large)
         moved = (small.filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .union(small.select("a", F.col("least").alias("b"))).distinct())
-        state = materialize(moved, "links")
+        state, remove_next = write_for_now(moved, "links")
+        remove()
+        remove = remove_next
         after = measure(state)
         if after == before:
             break

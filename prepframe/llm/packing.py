@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
+from prepframe.llm.tables import write_for_now
 from prepframe.llm.words import raw_texts
 from prepframe.session import materialize
 
@@ -135,7 +136,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "
     Sequences hold at most ``capacity`` tokens and have no gaps; a piece must not be longer. Each group forwards at most
     ``ROOMIEST`` sequences to the next round, the emptiest ones: of the others, hardly any could take one more item.
     """
-    rows = materialize(pieces.withColumn("__item", F.monotonically_increasing_id()), "pieces")
+    rows, _ = write_for_now(pieces.withColumn("__item", F.monotonically_increasing_id()), "pieces")
     groups = max(1, ceil(rows.count() / GROUP_PIECES))
     schema = "item long, group int, bin long, offset long, fill long, onward boolean"
     pack = lambda items: items.groupBy("group").applyInPandas(lambda g: _pack(g, capacity), schema)

@@ -24,6 +24,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from prepframe.llm.tables import write_for_now
 from prepframe.llm.words import WORD_PATTERN, raw_texts, whole_groups, word_hashes
 from prepframe.session import materialize
 
@@ -259,7 +260,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     reach = min_words - gram
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).filter("doc is not null")
-    suffixes = materialize(texts.mapInArrow(
+    suffixes, remove_suffixes = write_for_now(texts.mapInArrow(
         lambda b: _suffixes(b, min_words, gram),
         "doc long, digest long, words binary, grams array<long>, places array<int>, margins array<int>"), "suffixes")
     places = (suffixes.select("doc", "digest", F.explode(F.arrays_zip("grams", "places", "margins")).alias("at"))
@@ -274,6 +275,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = materialize(ordered.mapInArrow(
         lambda b: _compare(b, reach, gram),
         ordered.schema.simpleString()[7:-1].replace(":", " ") + ", start int, end int, run long, shared boolean, edge boolean"), "matches")
+    remove_suffixes()
     more, joined = _join_partitions(found, reach, gram)
     spans = (found.filter("shared").select(more.columns).union(more).join(joined, "run", "left")
              .withColumn("run", F.coalesce("joined", "run")).withColumn("at", F.struct("doc", "digest", "place")))
