@@ -51,11 +51,19 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     names = F.array(*[F.lit(c) for c in columns])
     per_value = (df.select(_stack(pairs))
                  .distinct())
-    return (per_value.groupBy("pos")
-            .agg(F.count("value").alias("n_distinct"),
-                 F.max(F.col("value").isNull()).alias("has_null"))
-            .select(F.element_at(names, F.col("pos") + 1).alias("column_name"),
-                    "pos", "n_distinct", "has_null"))
+    counts = (per_value.groupBy("pos")
+              .agg(F.count("value").alias("n_distinct"),
+                   F.max(F.col("value").isNull()).alias("has_null")))
+    return (_per_column(df, columns, counts)
+            .select(F.element_at(names, F.col("pos") + 1).alias("column_name"), "pos",
+                    F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
+                    F.coalesce("has_null", F.lit(False)).alias("has_null")))
+
+
+def _per_column(df: DataFrame, columns: list[str], counts: DataFrame) -> DataFrame:
+    """A row for each column position, also where a table without rows gives no counts."""
+    positions = df.sparkSession.range(len(columns)).select(F.col("id").cast("int").alias("pos"))
+    return positions.join(counts, "pos", "left")
 
 
 def _distinct_key(df: DataFrame, name: str) -> Column:
@@ -78,9 +86,10 @@ def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None,
                       F.when(~missing(df, c), _distinct_key(df, c)).alias("value"))
              for i, c in enumerate(columns)]
     names = F.array(*[F.lit(c) for c in columns])
-    return (df.select(_stack(pairs))
-            .groupBy("pos").agg(F.approx_count_distinct("value", rsd).alias("n_distinct_est"))
-            .select(F.element_at(names, F.col("pos") + 1).alias("column_name"), "pos", "n_distinct_est"))
+    counts = df.select(_stack(pairs)).groupBy("pos").agg(F.approx_count_distinct("value", rsd).alias("n_distinct_est"))
+    return (_per_column(df, columns, counts)
+            .select(F.element_at(names, F.col("pos") + 1).alias("column_name"), "pos",
+                    F.coalesce("n_distinct_est", F.lit(0)).alias("n_distinct_est")))
 
 
 def role_of(data_type: str | Column, n_distinct: Column, cat_th: int = 10, car_th: int = 20) -> Column:
@@ -93,8 +102,9 @@ def role_of(data_type: str | Column, n_distinct: Column, cat_th: int = 10, car_t
             .otherwise(F.lit(NUMERIC)))
 
 
-def column_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20) -> DataFrame:
-    """One row per column: column_name, data_type, n_distinct and role."""
+def column_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """One row per column, but for those to ``exclude``: column_name, data_type, n_distinct and role."""
+    df = df.drop(*exclude)
     counts = distinct_counts(df)
     types = F.create_map(*[x for f in df.schema.fields
                            for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
@@ -108,7 +118,7 @@ def column_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20) -> DataFrame
 
 
 def approx_column_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20, rsd: float = 0.01) -> DataFrame:
-    """Column roles from HyperLogLog++ estimates: one pass, no unpivot, for very wide or large tables."""
+    """Column roles from HyperLogLog++ estimates: one pass, for very wide or large tables."""
     est = approx_distinct_counts(df, rsd=rsd)
     strings = F.array(*[F.lit(f.name) for f in df.schema.fields if is_string_type(f.dataType)] or [F.lit(None).cast("string")])
     return est.select("column_name", "pos", "n_distinct_est",
@@ -171,8 +181,9 @@ class Roles:
         return self.info[c][1]
 
 
-def fit_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20) -> Roles:
-    """Column roles for later steps, from exact counts where they decide the role."""
+def fit_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20, exclude: tuple[str, ...] = ()) -> Roles:
+    """Column roles for later steps, from exact counts where they decide the role; ids can be left out by ``exclude``."""
+    df = df.drop(*exclude)
     limit = max(SMALL_DISTINCT_LIMIT, 4 * max(cat_th, car_th))
     counts = small_distinct_counts(df, limit=limit)
     rows = []

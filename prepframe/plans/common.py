@@ -21,10 +21,13 @@ def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
 
 
 def write_params(spark: SparkSession, name: str, params: dict, path: str | None = None) -> str:
-    """Store fitted parameters as one JSON document, so a later job can reuse them."""
+    """Store fitted parameters as one JSON document, so a later job can reuse them.
+
+    ``path`` may hold what a stopped write left behind; Spark never reads that.
+    """
     target = path or new_run_dir(spark, name)
     spark.createDataFrame([(json.dumps(params, default=float),)], "params string") \
-        .coalesce(1).write.mode("errorifexists").text(target)
+        .coalesce(1).write.mode("append").text(target)
     return target
 
 

@@ -226,3 +226,23 @@ def ext_source_knn_imputation(spark: SparkSession, data_dir: str, k: int = 5) ->
         out = out.join(materialize(filled.select(ID, f"{c}_knn"), f"loans_{c}_knn"), ID)
     return write_table(out.select(ID, *[x for c in EXT_SOURCES for x in (F.col(f"{c}_observed").alias(c), f"{c}_knn")]),
                        "loan_ext_sources_imputed")
+
+
+EXTERNAL_SCORES = ["ext_source_1", "ext_source_2", "ext_source_3"]
+
+
+def feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the application features: credit burden, employment relative to age, and the external scores together."""
+    df = loan_applications(spark, data_dir)
+    ratio = lambda a, b: F.when(col(b) != 0, col(a) / col(b))
+    known = F.array_compact(F.array(*[col(c) for c in EXTERNAL_SCORES]))
+    features = df.select(
+        "sk_id_curr",
+        ratio("amt_credit", "amt_income_total").alias("credit_income_ratio"),
+        ratio("amt_annuity", "amt_income_total").alias("annuity_income_ratio"),
+        ratio("amt_credit", "amt_annuity").alias("credit_annuity_ratio"),
+        ratio("amt_credit", "amt_goods_price").alias("credit_goods_ratio"),
+        F.when(col("days_employed") != DAYS_EMPLOYED_PLACEHOLDER, ratio("days_employed", "days_birth")).alias("employed_age_ratio"),
+        F.size(known).alias("ext_source_count"),
+        F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda a, b: a + b) / F.size(known)).alias("ext_source_mean"))
+    return write_table(features, "loan_features")

@@ -173,3 +173,14 @@ RARE_ENCODING_SQL = f"{APPS_CTE}, total AS (SELECT count(*) AS n FROM apps), " +
 
 APPLICATION_LOAD_SQL = f"{APPS_CTE} SELECT * FROM apps"
 
+
+FEATURE_EXTRACTION_SQL = """
+WITH loans AS (
+  SELECT DISTINCT sk_id_curr, amt_credit, amt_income_total, amt_annuity, nullif(amt_goods_price, 'nan'::DOUBLE) AS amt_goods_price,
+         nullif(days_employed, 365243) AS days_employed, days_birth, [ext_source_1, ext_source_2, ext_source_3] AS scores
+  FROM loan_applications)
+SELECT sk_id_curr, amt_credit / nullif(amt_income_total, 0) AS credit_income_ratio, amt_annuity / nullif(amt_income_total, 0) AS annuity_income_ratio,
+       amt_credit / nullif(amt_annuity, 0) AS credit_annuity_ratio, amt_credit / nullif(amt_goods_price, 0) AS credit_goods_ratio,
+       days_employed / nullif(days_birth, 0) AS employed_age_ratio, CAST(list_count(scores) AS INTEGER) AS ext_source_count, list_avg(scores) AS ext_source_mean
+FROM loans
+"""

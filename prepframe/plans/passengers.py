@@ -6,7 +6,7 @@ target that the group reports and z-tests compare.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepframe.functions import stats, text
@@ -24,8 +24,7 @@ AGE_PCLASS_LABELS = ["D", "C", "B", "A"]
 
 
 def numeric_role_columns(df: DataFrame) -> list[str]:
-    roles = profile.fit_roles(df, cat_th=10, car_th=20)
-    return [c for c in roles.numeric if c != ID]
+    return profile.fit_roles(df, cat_th=10, car_th=20, exclude=(ID,)).numeric
 
 
 # -- outliers ---------------------------------------------------------------
@@ -224,8 +223,7 @@ def feature_frame(df: DataFrame) -> DataFrame:
     return df.select(
         ID,
         (~is_missing(df, "cabin")).cast("int").alias("cabin_bool"),
-        F.when(col("sibsp") + col("parch") == 0, F.lit("YES"))
-         .when(col("sibsp") + col("parch") > 0, F.lit("NO")).alias("is_alone"),
+        F.when(col("sibsp") + col("parch") == 0, F.lit("YES")).otherwise(F.lit("NO")).alias("is_alone"),
         text.char_count(name).cast("int").alias("name_count"),
         text.word_count(name).cast("int").alias("name_word_count"),
         text.prefix_token_count(name, "Dr").cast("int").alias("name_dr"),
@@ -288,3 +286,29 @@ def sex_age_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     band = sex_age_band(col("age"), col("sex"))
     return (df.where(band.isNotNull()).groupBy(band.alias("sex_cat"))
             .agg(F.avg(col(TARGET).cast("double")).alias("survived_mean"), F.count(F.lit(1)).alias("count")))
+
+
+EMBARKED_LEVELS = ["C", "Q", "S"]
+
+
+def one_hot_with_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The port of embarkation as one indicator per level and one for missing; all other columns stay."""
+    df = passengers(spark, data_dir)
+    port = col("embarked")
+    flags = [F.coalesce(port == level, F.lit(False)).cast("int").alias(f"embarked_{level}") for level in EMBARKED_LEVELS]
+    return df.select(*[col(c) for c in df.columns if c != "embarked"], *flags, port.isNull().cast("int").alias("embarked_nan"))
+
+
+def title_age_imputation(spark: SparkSession, data_dir: str, rare_perc: float = 0.01) -> DataFrame:
+    """Fill missing ages with the mean age of the passenger's title group, or of all passengers where that is unknown."""
+    df = passengers(spark, data_dir).select(ID, text.title(col("name")).alias("title"), "age")
+    levels = df.groupBy("title").agg(F.count("*").alias("n"), F.sum("age").alias("age_sum"), F.count("age").alias("ages"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())  # one row per title
+    group = F.when(F.col("title").isNotNull(), F.when(share < rare_perc, F.lit(encode.RARE)).otherwise(F.col("title")))
+    in_group, everyone = Window.partitionBy("title_group"), Window.partitionBy()
+    mean = lambda w: F.try_divide(F.sum("age_sum").over(w), F.sum("ages").over(w))
+    fills = (levels.withColumn("title_group", group)
+             .select(F.col("title").alias("known_title"), "title_group",
+                     F.coalesce(F.when(F.col("title_group").isNotNull(), mean(in_group)), mean(everyone)).alias("fill")))
+    return (df.join(fills, F.col("title").eqNullSafe(F.col("known_title")))
+            .select(ID, "title_group", "age", F.coalesce("age", "fill").alias("age_filled")))

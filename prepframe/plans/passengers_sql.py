@@ -114,7 +114,7 @@ FROM p, qe WHERE age IS NOT NULL GROUP BY 1"""
 
 FEATURE_EXTRACTION_SQL = f"""{P_CTE}, {_QUARTILE}
 SELECT passenger_id, CAST(cabin IS NOT NULL AS INTEGER) AS cabin_bool,
-       CASE WHEN sibsp + parch = 0 THEN 'YES' WHEN sibsp + parch > 0 THEN 'NO' END AS is_alone,
+       CASE WHEN sibsp + parch = 0 THEN 'YES' ELSE 'NO' END AS is_alone,
        CAST(length(name) AS INTEGER) AS name_count,
        CAST(len(string_split(name, ' ')) AS INTEGER) AS name_word_count,
        CAST({_DR} AS INTEGER) AS name_dr, {_TITLE} AS title,
@@ -131,3 +131,22 @@ SELECT passenger_id, survived, pclass, name, sex,
        CASE WHEN age < alo THEN alo WHEN age > aup THEN aup ELSE age END AS age, sibsp, parch, ticket,
        CASE WHEN fare < flo THEN flo WHEN fare > fup THEN fup ELSE fare END AS fare, cabin, embarked
 FROM p, b"""
+
+ONE_HOT_WITH_MISSING_SQL = """
+SELECT * EXCLUDE (embarked), CAST(embarked IS NOT DISTINCT FROM 'C' AS INTEGER) AS embarked_C,
+       CAST(embarked IS NOT DISTINCT FROM 'Q' AS INTEGER) AS embarked_Q, CAST(embarked IS NOT DISTINCT FROM 'S' AS INTEGER) AS embarked_S,
+       CAST(embarked IS NULL AS INTEGER) AS embarked_nan
+FROM passengers
+"""
+
+TITLE_AGE_IMPUTATION_SQL = """
+WITH titled AS (
+  SELECT passenger_id, CASE WHEN isnan(age) THEN NULL ELSE age END AS age,
+         nullif(regexp_extract(name, ' ([A-Za-z]+)\\.', 1), '') AS title FROM passengers),
+grouped AS (
+  SELECT *, CASE WHEN title IS NULL THEN NULL
+                 WHEN count(*) OVER (PARTITION BY title) < 0.01 * count(*) OVER () THEN 'Rare' ELSE title END AS title_group FROM titled)
+SELECT passenger_id, title_group, age,
+       coalesce(age, CASE WHEN title_group IS NOT NULL THEN avg(age) OVER (PARTITION BY title_group) END, avg(age) OVER ()) AS age_filled
+FROM grouped
+"""

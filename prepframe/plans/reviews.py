@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepframe.functions import dates
@@ -69,3 +69,21 @@ def questions_capped_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(outliers.is_outlier("questions_asked", fence)).alias("n_outliers"),
                  F.avg(outliers.cap_column("questions_asked", fence)).alias("capped_mean")))
+
+
+def _days(start: Column, end: Column) -> Column:
+    """Days between two wall-clock times, fractions included."""
+    in_day = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return F.datediff(end, start) + (in_day(end) - in_day(start)) / 86400
+
+
+def monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, mean rating, rating to date and median days since enrolment of each course and month with reviews."""
+    df = parse_reviews(course_reviews(spark, data_dir)).where(F.col("ts").isNotNull())
+    enrolled = dates.parse_timestamp(col("enrolled"))
+    months = (df.groupBy("course_id", F.year("ts").alias("year"), F.month("ts").alias("month"))
+              .agg(F.count("*").alias("n_reviews"), F.sum("rating").alias("total"), F.count("rating").alias("rated"),
+                   F.median(_days(enrolled, F.col("ts"))).alias("median_days_enrolled")))
+    to_date = Window.partitionBy("course_id").orderBy("year", "month")
+    return months.select("course_id", "year", "month", "n_reviews", (F.col("total") / F.col("rated")).alias("rating_mean"),
+                         (F.sum("total").over(to_date) / F.sum("rated").over(to_date)).alias("rating_to_date"), "median_days_enrolled")

@@ -33,3 +33,18 @@ b AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS up FROM q)
 SELECT course_id, count(*) AS n, count(*) FILTER (WHERE questions_asked < lo OR questions_asked > up) AS n_outliers,
        avg(CASE WHEN questions_asked < lo THEN lo WHEN questions_asked > up THEN up ELSE questions_asked END) AS capped_mean
 FROM rv, b GROUP BY course_id"""
+
+MONTHLY_RATINGS_SQL = """
+WITH reviews AS (
+  SELECT DISTINCT review_id, course_id, rating,
+         coalesce(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S'), try_strptime(timestamp, '%Y-%m-%d')) AS ts,
+         coalesce(try_strptime(enrolled, '%Y-%m-%d %H:%M:%S'), try_strptime(enrolled, '%Y-%m-%d')) AS enrolled
+  FROM course_reviews),
+months AS (
+  SELECT course_id, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS n_reviews, sum(rating) AS total,
+         median(epoch(ts - enrolled) / 86400) AS median_days_enrolled
+  FROM reviews WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT course_id, year, month, n_reviews, total / n_reviews AS rating_mean,
+       sum(total) OVER w / sum(n_reviews) OVER w AS rating_to_date, median_days_enrolled
+FROM months WINDOW w AS (PARTITION BY course_id ORDER BY year, month)
+"""

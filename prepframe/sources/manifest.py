@@ -32,8 +32,8 @@ MISSING_TOKENS = ["NA", "N/A", "n/a", "nan", "NaN", "-nan", "-NaN", "NULL", "nul
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# A double-quoted field, with doubled quotes inside it.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A quoted stretch; a doubled quote ends one and begins the next, so no comma inside a field is counted.
+QUOTED_FIELD = r'"[^"]*"'
 _SCHEMA = ", ".join(f"f{i} string" for i in range(len(HEADER)))
 _OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

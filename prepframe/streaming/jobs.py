@@ -99,7 +99,7 @@ def fit_loan_transform(batch: DataFrame, rare_perc: float = 0.01) -> dict:
 
 def fitted_loan_params(spark: SparkSession, batch: DataFrame, path: str, rare_perc: float = 0.01) -> dict:
     """Fit and store the parameters at ``path`` once; a restart reads the stored values back."""
-    if path_exists(spark, path):
+    if path_exists(spark, f"{path}/_SUCCESS"):  # a stop during the first write leaves a folder without it
         return read_params(spark, path)
     params = fit_loan_transform(batch, rare_perc)
     write_params(spark, "loan_stream_params", params, path=path)

@@ -10,6 +10,10 @@ from oracle_compare import duckdb_result, mismatches
 from prepframe.plans import gems, gems_sql, loans, loans_sql, passengers, passengers_sql, reviews, reviews_sql
 
 CASES = {
+    "passenger_one_hot_with_missing": (passengers.one_hot_with_missing, passengers_sql.ONE_HOT_WITH_MISSING_SQL),
+    "passenger_title_age_imputation": (passengers.title_age_imputation, passengers_sql.TITLE_AGE_IMPUTATION_SQL),
+    "course_monthly_ratings": (reviews.monthly_ratings, reviews_sql.MONTHLY_RATINGS_SQL),
+    "loan_feature_extraction": (loans.feature_extraction, loans_sql.FEATURE_EXTRACTION_SQL),
     "loan_outlier_report": (loans.outlier_report, loans_sql.OUTLIER_REPORT_SQL),
     "loan_table_info": (loans.table_info, loans_sql.TABLE_INFO_SQL),
     "loan_column_roles": (loans.column_roles, loans_sql.COLUMN_ROLES_SQL),
