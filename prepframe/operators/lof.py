@@ -26,8 +26,7 @@ LOF_EPSILON = 1e-10
 OUTLIER_SCORE = -1.5
 
 
-def lof_scores(df: DataFrame, id_col: str, features: list[str], n_neighbors: int = 20,
-               slab_feature: str | None = None) -> DataFrame:
+def lof_scores(df: DataFrame, id_col: str, features: list[str], n_neighbors: int = 20) -> DataFrame:
     """(id, lof_score, label) for every row whose features are all present."""
     points = df.where(" and ".join(f"`{f}` is not null" for f in features)).select(col(id_col), *[col(f) for f in features])
     n = points.count()
@@ -37,7 +36,7 @@ def lof_scores(df: DataFrame, id_col: str, features: list[str], n_neighbors: int
                              F.lit(None).cast("int").alias("label"))
     k = min(n_neighbors, n - 1)
     edges = materialize(knn_join(points, points, k, features, id_col, metric="euclidean",
-                                 exclude_self=True, slab_feature=slab_feature), "lof_edges")
+                                 exclude_self=True), "lof_edges")
     kdist = edges.where(F.col("rank") == k).select(F.col("qid").alias("nid"), F.col("dist").alias("kdist"))
     reach = edges.join(kdist, "nid").select("qid", "nid", F.greatest("dist", "kdist").alias("reach"))
     lrd = reach.groupBy("qid").agg((F.lit(1.0) / (F.avg("reach") + F.lit(LOF_EPSILON))).alias("lrd"))

@@ -222,7 +222,7 @@ def ext_source_knn_imputation(spark: SparkSession, data_dir: str, k: int = 5) ->
     for c in EXT_SOURCES:
         others = EXT_SOURCE_FEATURES + [s for s in EXT_SOURCES if s != c]
         filled = impute.knn_impute(scaled.select(ID, c, f"{c}_observed", *others), ID, c, others, k=k,
-                                   slab_feature="days_birth", value_col=f"{c}_observed", output_col=f"{c}_knn")
+                                   value_col=f"{c}_observed", output_col=f"{c}_knn")
         out = out.join(materialize(filled.select(ID, f"{c}_knn"), f"loans_{c}_knn"), ID)
     return write_table(out.select(ID, *[x for c in EXT_SOURCES for x in (F.col(f"{c}_observed").alias(c), f"{c}_knn")]),
                        "loan_ext_sources_imputed")

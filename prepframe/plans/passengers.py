@@ -192,7 +192,7 @@ def knn_age_imputation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     """Fill missing ages with the mean age of the k nearest passengers; write it beside the age."""
     df = passengers(spark, data_dir)
     scaled, features = knn_features(df)
-    filled = impute.knn_impute(scaled, ID, "age", features, k=k, slab_feature="fare",
+    filled = impute.knn_impute(scaled, ID, "age", features, k=k,
                                value_col="age_observed", output_col="age_knn")
     out = filled.select(ID, F.col("age_observed").alias("age"), "age_knn")
     return write_table(out, "passengers_age_imputed")

@@ -92,7 +92,7 @@ def test_knn_impute_matches_brute_force(spark):
     pdf = pd.DataFrame({"id": ids, "f0": x[:, 0], "f1": x[:, 1], "f2": x[:, 2], "f3": x[:, 3], "t": target})
     df = spark.createDataFrame(pdf)
     feats = ["f0", "f1", "f2", "f3", "t"]
-    got = impute.knn_impute(df, "id", "t", feats, k=5, slab_feature="f1").toPandas().set_index("id").sort_index()
+    got = impute.knn_impute(df, "id", "t", feats, k=5).toPandas().set_index("id").sort_index()
     m = len(feats)
     allx = np.column_stack([x, target])
     rec, don = np.isnan(target), ~np.isnan(target)
@@ -175,3 +175,23 @@ def test_loan_ext_source_imputation_matches_brute_force(spark, odd_dir):
         exp = brute_nan_knn_fill(scaled[others].to_numpy(), target, ids, 5)
         assert np.allclose(got[f"{c}_knn"].to_numpy(), exp), c
         assert np.array_equal(got[c].to_numpy(), target, equal_nan=True)
+
+
+@pytest.mark.parametrize("gaps", [0.0, 0.2])
+def test_candidates_grow_far_more_slowly_than_the_data(spark, gaps):
+    """Eight times the rows: a query must not meet eight times the candidates, also where values are missing."""
+    def candidates(n: int) -> float:
+        rng = np.random.default_rng(2)
+        x = rng.random((n, 2))
+        x[rng.random((n, 2)) < gaps] = np.nan
+        x = x[~np.isnan(x).all(axis=1)]
+        rows = spark.createDataFrame(pd.DataFrame({"__id": np.arange(len(x)), "a": x[:, 0], "b": x[:, 1]})).replace(float("nan"), None)
+        cells, levels = neighbors.build_cells(rows, ["a", "b"], 128)
+        sizes = cells.groupBy("cell").count()
+        assert sizes.agg({"count": "max"}).first()[0] <= 128
+        radius = float(np.sqrt(10 / n))
+        whole = rows.where("a is not null and b is not null")
+        near = neighbors.cells_in_reach(whole.selectExpr("*", f"double({radius}) as __reach"), levels, ["a", "b"])
+        return near.join(sizes, "cell").agg({"count": "sum"}).first()[0] / whole.count()
+
+    assert candidates(16_000) < 3 * candidates(2_000)
