@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,26 +29,27 @@ def letters_only(text: str | None) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams, a column per language."""
+    """Log frequencies of words and n-grams: a row for each in ``rates``, a column per language."""
 
     def __init__(self, counts: dict[str, np.ndarray], languages: list[str]):
         self.languages = languages
-        self.backed: dict[str, tuple[np.ndarray | float, int]] = {}
-        self.words = dict(zip(counts, self._log_rates(np.array(list(counts.values()), float).reshape(len(counts), len(languages)))))
-        grams: dict[str, np.ndarray] = {}
-        for word, count in counts.items():
-            for gram in self._all_grams(word):
-                grams[gram] = grams.get(gram, 0) + count
-        self.grams: dict[str, np.ndarray] = {}
-        for size in range(1, MAX_GRAM + 1):
-            same = [g for g in grams if len(g) == size]
-            if same:
-                self.grams |= zip(same, self._log_rates(np.array([grams[g] for g in same], float)))
+        self.words = {word: row for row, word in enumerate(counts, start=1)}  # row 0 is for letters never seen
+        self.grams: dict[str, int] = {}
+        self.backed: dict[str, tuple[int, ...]] = {}
+        by_word = np.array(list(counts.values()), float).reshape(len(counts), len(languages))
+        inside = [[self.grams.setdefault(gram, len(self.grams)) for gram in self._all_grams(word)] for word in counts]
+        by_gram = np.zeros((len(self.grams), len(languages)))
+        np.add.at(by_gram, np.fromiter(chain.from_iterable(inside), np.int64), np.repeat(by_word, [len(i) for i in inside], axis=0))
+        sizes = np.fromiter(map(len, self.grams), np.int64, len(self.grams))
+        for size in np.unique(sizes):
+            by_gram[sizes == size] = self._log_rates(by_gram[sizes == size])
+        self.rates = np.concatenate([np.zeros((1, len(languages))), self._log_rates(by_word), by_gram]).astype(np.float32)
+        self.grams = {gram: 1 + len(counts) + i for gram, i in self.grams.items()}
 
     @staticmethod
     def _log_rates(counts: np.ndarray) -> np.ndarray:
         smooth = counts + 0.1
-        return np.log(smooth / smooth.sum(axis=0, keepdims=True)).astype(np.float32)
+        return np.log(smooth / smooth.sum(axis=0, keepdims=True))
 
     @staticmethod
     def _all_grams(word: str) -> Iterator[str]:
@@ -56,32 +58,36 @@ class LanguageModel:
             for i in range(len(padded) - size + 1):
                 yield padded[i:i + size]
 
-    def _back_off(self, gram: str) -> tuple[np.ndarray | float, int]:
-        """Sum and number of the log frequencies that stand for an n-gram; remembered for the next word."""
+    def _back_off(self, gram: str) -> tuple[int, ...]:
+        """Rows that stand for an n-gram; remembered for the next word."""
         found = self.backed.get(gram)
         if found is None:
-            known = self.grams.get(gram)
-            if known is not None:
-                found = known, 1
-            elif len(gram) > 1:
-                (a, m), (b, n) = self._back_off(gram[:-1]), self._back_off(gram[1:])
-                found = a + b, m + n
+            if gram in self.grams:
+                found = (self.grams[gram],)
             else:
-                found = 0.0, 0
+                found = self._back_off(gram[:-1]) + self._back_off(gram[1:]) if len(gram) > 1 else (0,)
             if len(self.backed) > _FORGET_AFTER:
                 self.backed.clear()
             self.backed[gram] = found
         return found
 
-    def score(self, word: str) -> np.ndarray:
-        """Evidence of one word for each language."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
+    def _rows(self, word: str) -> list[int]:
+        if word in self.words:
+            return [self.words[word]]
         padded = f"^{word}$"
         size = min(MAX_GRAM, len(padded))
-        found = [self._back_off(padded[i:i + size]) for i in range(len(padded) - size + 1)]
-        return sum(v for v, _ in found) / max(1, sum(n for _, n in found))
+        rows: list[int] = []
+        for i in range(len(padded) - size + 1):
+            rows += self._back_off(padded[i:i + size])
+        return rows
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """Evidence of each word for each language."""
+        rows = [self._rows(word) for word in words]
+        starts = np.cumsum([0] + [len(r) for r in rows[:-1]])
+        flat = np.fromiter(chain.from_iterable(rows), np.int64)
+        known = np.add.reduceat((flat > 0).astype(np.float32), starts)
+        return np.add.reduceat(self.rates[flat], starts, axis=0) / np.maximum(known, 1)[:, None]
 
 
 class _Scores(dict):
@@ -92,16 +98,16 @@ class _Scores(dict):
         self.model = model
         self.rows = np.empty((4096, len(model.languages)), np.float32)
 
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        if row == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.empty_like(self.rows)])
-        self.rows[row] = self.model.score(word)
-        return row
-
     def of_text(self, words: list[str]) -> np.ndarray:
         if len(self) > _FORGET_AFTER:
             self.clear()
+        new = [word for word in set(words) if word not in self]
+        if new:
+            first, end = len(self), len(self) + len(new)
+            if end > len(self.rows):
+                self.rows = np.concatenate([self.rows[:first], np.empty((end, self.rows.shape[1]), np.float32)])
+            self.rows[first:end] = self.model.score(new)
+            self.update(zip(new, range(first, end)))
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return self.rows[rows].sum(axis=0, dtype=np.float64)
 
