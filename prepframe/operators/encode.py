@@ -1,9 +1,10 @@
 """Encoders fitted on a DataFrame and applied as plain projections.
 
-Each ``fit_*`` runs one aggregate and keeps a small dictionary on the driver
+Most ``fit_*`` run one aggregate and keep a small dictionary on the driver
 (level lists are bounded by ``max_levels``); ``transform`` adds literal
 expressions, so a fitted encoder also applies to a streaming DataFrame and
-never needs a join.
+never needs a join. ``fit_label_table`` keeps its levels in a table instead and
+joins them, for columns with any number of levels.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepframe.functions.columns import col, is_string_type, missing, q
 from prepframe.operators.profile import small_distinct_counts
+from prepframe.session import materialize
 
 MAX_LEVELS = 10_000
 RARE = "Rare"
@@ -99,6 +101,41 @@ def fit_label_encoder(df: DataFrame, columns: list[str], max_levels: int = MAX_L
     return LabelEncoder(_levels(df, columns, max_levels))
 
 
+@dataclass
+class LabelTable:
+    """Label codes of one column as a table (level, code), so it may have any number of levels.
+
+    Codes run from 0 to n-1 in ascending order of the levels; missing takes code n.
+    """
+    column: str
+    codes: DataFrame
+    n: int
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Replace the column's values by their codes; a value that was not there at fit time is an error."""
+        known = self.codes.select(F.col("level").alias("__level"), F.col("code").alias("__code"))
+        unseen = F.raise_error(F.concat(F.lit(f"unseen level in {self.column}: "), col(self.column).cast("string")))
+        code = (F.when(missing(df, self.column), F.lit(self.n)).when(F.col("__code").isNull(), unseen)
+                .otherwise(F.col("__code")).cast("int"))
+        return df.join(known, col(self.column) == F.col("__level"), "left").withColumn(self.column, code).drop("__level", "__code")
+
+    def inverse_transform(self, df: DataFrame, code_column: str, output: str) -> DataFrame:
+        """Add the value of each code as ``output``; the code of missing gives null."""
+        known = self.codes.select(F.col("level").alias(output), F.col("code").alias("__code"))
+        return df.join(known, col(code_column) == F.col("__code"), "left").drop("__code")
+
+
+def fit_label_table(df: DataFrame, column: str) -> LabelTable:
+    """Number the levels of a column: ranges of levels are numbered side by side, then shifted by the sizes before them."""
+    levels = df.where(~missing(df, column)).select(col(column).alias("level")).distinct()
+    ranges = materialize(levels.repartitionByRange("level").withColumn("part", F.spark_partition_id()), "label_levels")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row per range
+    shifts = ranges.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("level")) - 1
+    codes = ranges.withColumn("place", place).join(F.broadcast(shifts), "part")
+    return LabelTable(column, codes.select("level", (F.col("place") + F.col("shift")).cast("int").alias("code")), ranges.count())
+
+
 def binary_columns(df: DataFrame, columns: list[str] | None = None) -> list[str]:
     """String columns with exactly two distinct non-null values, in table order."""
     cands = [f.name for f in df.schema.fields if is_string_type(f.dataType)

@@ -120,10 +120,9 @@ def binary_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sex_label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     df = passengers(spark, data_dir)
-    enc = encode.fit_label_encoder(df, ["sex"])
-    coded = enc.transform(df.select(ID, "sex")).withColumnRenamed("sex", "sex_code")
-    return enc.inverse_transform(coded, {"sex_code": "sex"}).select(
-        ID, "sex_code", F.col("sex").alias("sex_decoded"))
+    labels = encode.fit_label_table(df, "sex")
+    coded = labels.transform(df.select(ID, "sex")).withColumnRenamed("sex", "sex_code")
+    return labels.inverse_transform(coded, "sex_code", "sex_decoded").select(ID, "sex_code", "sex_decoded")
 
 
 def feature_columns(df: DataFrame) -> tuple[list[str], list[str]]:

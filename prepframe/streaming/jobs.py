@@ -134,26 +134,28 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 
 # -- whole-table runs: stream every file present, then return the sink as a table --
+# Given the ``run_dir`` of an earlier run, a job goes on where that run stopped; without one it starts a new run.
 
-def manifest_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_ingest_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the manifest lines through the ingest and return the appended passenger rows."""
-    run = new_run_dir(spark, "manifest_stream")
+    run = run_dir or new_run_dir(spark, "manifest_stream")
     await_all(start_manifest_ingest(spark, table_stream_path(spark, data_dir, "manifest_lines"), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out/passengers")
 
 
-def review_date_features_stream(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def review_date_features_stream(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                                run_dir: str | None = None) -> DataFrame:
     """Stream the review events through the date-feature job and return the feature rows."""
-    run = new_run_dir(spark, "review_stream")
+    run = run_dir or new_run_dir(spark, "review_stream")
     as_of = review_jobs.resolve_as_of(spark, as_of)
     await_all(start_review_features(spark, table_stream_path(spark, data_dir, "course_reviews"), f"{run}/out",
                                     f"{run}/checkpoint", as_of))
     return spark.read.parquet(f"{run}/out/features")
 
 
-def loan_fitted_transform_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_fitted_transform_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Fit on the batch table, then stream the applications through the fitted transform."""
-    run = new_run_dir(spark, "loan_stream")
+    run = run_dir or new_run_dir(spark, "loan_stream")
     params = fitted_loan_params(spark, loan_applications(spark, data_dir), f"{run}/params")
     await_all([start_loan_transform(spark, table_stream_path(spark, data_dir, "loan_applications"), params,
                                     f"{run}/out", f"{run}/checkpoint")])

@@ -78,6 +78,23 @@ def test_binary_codes_put_missing_last(spark):
     assert [r["f"] for r in back] == ["N", "Y", None]
 
 
+def test_label_table_numbers_any_number_of_levels(spark):
+    df = spark.range(60_000).select("id", F.when(F.col("id") < 50_000, F.format_string("v%05d", (F.col("id") * 7) % 50_000)).alias("f"))
+    labels = encode.fit_label_table(df, "f")
+    assert labels.n == 50_000
+    coded = labels.transform(df).withColumnRenamed("f", "code")
+    want = F.when(F.col("id") < 50_000, (F.col("id") * 7) % 50_000).otherwise(50_000)
+    assert coded.where(F.col("code").eqNullSafe(want)).count() == 60_000
+    assert labels.inverse_transform(coded, "code", "f").select("id", "f").exceptAll(df).count() == 0
+    with pytest.raises(Exception, match="unseen level in f"):
+        labels.transform(spark.createDataFrame([("z",)], "f string")).collect()
+
+
+def test_label_table_without_levels(spark):
+    df = spark.createDataFrame([(1, None)], "id int, f string")
+    assert encode.fit_label_table(df, "f").transform(df).collect() == [(1, 0)]
+
+
 def test_unseen_level_raises(spark):
     fit = spark.createDataFrame([("a",), ("b",)], "f string")
     enc = encode.fit_label_encoder(fit, ["f"])

@@ -75,3 +75,15 @@ def test_loan_stream_uses_stored_parameters(spark, sf0001, scratch_dir):
     out = jobs.loan_fitted_transform_stream(spark, sf0001)
     assert out.count() == loan_applications(spark, sf0001).count()
     assert out.where((F.col("amt_income_total") < fence["low"]) | (F.col("amt_income_total") > fence["up"])).count() == 0
+
+
+def test_loan_stream_goes_on_in_the_folder_of_a_stopped_run(spark, sf0001, scratch_dir):
+    apps = read_table(spark, sf0001, "loan_applications")
+    data, run = f"{scratch_dir}/data", f"{scratch_dir}/run"
+    low, high = (apps.where(F.col("sk_id_curr") % 2 == i) for i in (0, 1))
+    low.write.parquet(f"{data}/loan_applications.parquet")
+    first = jobs.loan_fitted_transform_stream(spark, data, run_dir=run).count()
+    high.write.mode("append").parquet(f"{data}/loan_applications.parquet")
+    both = jobs.loan_fitted_transform_stream(spark, data, run_dir=run)
+    assert first == low.select("sk_id_curr").distinct().count()
+    assert both.count() == both.select("sk_id_curr").distinct().count() == apps.select("sk_id_curr").distinct().count()
