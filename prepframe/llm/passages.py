@@ -1,15 +1,16 @@
-"""Passages that several texts share, found with a sparse suffix array.
-
-Of every text only the suffixes at chosen positions are kept: a position is chosen when the hash of
-the ``GRAM`` words that start there is the smallest in some window of ``WINDOW`` such hashes. The
-choice depends on the words alone, so any two texts that share ``GRAM + WINDOW - 1`` words share a
-chosen position inside them. The kept suffixes are range-sorted over the cluster; each is compared
-with its neighbours in that order, and the match is extended to the right and to the left.
-
-Words travel as 16-bit hashes, and a suffix carries only the words close to its position, so it costs
-about a hundred bytes whatever the length of its text. The first ``GRAM`` words of a match agree by a
-64-bit hash; one in 65,536 matches may reach a word too far at an end. Longer matches are put together
-again from the positions chosen every few words.
+"""Passages that several texts share, found by comparing every window of words.
+
+A passage is shared when each of its windows of ``MIN_WORDS`` words is found elsewhere too. Every window belongs to
+the position in it where the ``GRAM`` words with the smallest hash start. The choice depends on the words alone, so
+equal windows always belong to positions with equal words. Neighbouring windows of one position form a block.
+
+Blocks are range-sorted over the cluster by the hash of their position. Most copies of a passage have equal blocks,
+which settles all but the first of them at once. Where blocks of one position differ, as at the ends of a passage, the
+first of each kind is taken apart and its windows are sorted in the same way. So a window meets all its copies, whatever
+stands around them, and a very common passage is spread over many tasks.
+
+Windows are compared by 64-bit hashes. Of equal windows only the first in the order of ids stays, and a word is dropped
+only if an earlier place has it in the same passage.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
@@ -31,18 +31,9 @@ from prepframe.session import materialize
 MIN_WORDS = 50
 GRAM = 24
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_ORDER = ["gram", "after", "doc", "digest", "place"]
+_PLACE = ["doc", "digest", "start"]
 _SPANS = "array<struct<start:int,end:int>>"
-
-
-def _slide(values: np.ndarray, width: int, better) -> np.ndarray:
-    """``better`` (minimum or maximum) of every ``width`` consecutive values, in log2(width) steps."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = better(values[:-step], values[step:])
-        done += step
-    return values
+_FOUND = "doc long, digest long, start int, end int, again int, shared boolean"
 
 
 def gram_hashes(hashes: np.ndarray, gram: int) -> np.ndarray:
@@ -56,167 +47,174 @@ def gram_hashes(hashes: np.ndarray, gram: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
-def chosen_positions(grams: np.ndarray, window: int) -> np.ndarray:
-    """Positions whose hash is the smallest of some ``window`` consecutive ones."""
-    if len(grams) < window:
-        return np.flatnonzero(grams == grams.min()) if len(grams) else np.empty(0, np.int64)
-    lows = _slide(grams, window, np.minimum)
-    edge = np.zeros(window - 1, np.uint64)
-    return np.flatnonzero(_slide(np.concatenate([edge, lows, edge]), window, np.maximum) == grams)
-
-
-def _margins(grams: np.ndarray, chosen: np.ndarray, window: int) -> np.ndarray:
-    """How many larger hashes stand right before and right behind each chosen position, as 1024 * before + behind."""
-    padded = np.concatenate([np.zeros(window, np.uint64), grams, np.zeros(window, np.uint64)])
-    sides = []
-    for step in (-1, 1):
-        beside = padded[(chosen + window)[:, None] + step * np.arange(1, window + 1)]
-        smaller = beside < grams[chosen][:, None]
-        smaller[:, -1] = True
-        sides.append(np.argmax(smaller, axis=1))
-    return (1024 * sides[0] + sides[1]).astype(np.int32)
+def window_positions(grams: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` consecutive hashes, the position of the smallest; the first one if several are equal."""
+    best, done = np.arange(len(grams)), 1
+    while done < width:
+        step = min(done, width - done)
+        left, right = best[:-step], best[step:]
+        best = np.where(grams[right] < grams[left], right, left)
+        done += step
+    return best
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """Per text: its words as 16-bit hashes, and the chosen positions with their hashes."""
+def _blocks(batches: Iterator[pa.RecordBatch], min_words: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """A row per block: the hash at its position, a hash of all its words, and where it starts and ends."""
     for batch in batches:
-        digests, words, grams, places, margins = [], [], [], [], []
-        for text in raw_texts(batch.column(1)):
-            digests.append(xxhash.xxh64_intdigest(text, 42))
+        out: dict[str, list] = {k: [np.empty(0, np.int64)] for k in ("gram", "block", "doc", "digest", "start", "end")}
+        for doc, text in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1))):
             hashes = word_hashes(text.split())
             if len(hashes) < min_words:
-                hashes = hashes[:0]
-            words.append((hashes >> np.uint64(48)).astype("<u2").tobytes())
-            all_grams = gram_hashes(hashes, gram) if len(hashes) else hashes
-            chosen = chosen_positions(all_grams, min_words - gram + 1)
-            places.append(chosen.astype(np.int32))
-            margins.append(_margins(all_grams, chosen, min_words - gram + 1))
-            grams.append(all_grams[chosen].view(np.int64))
-        offsets = pa.array(np.cumsum([0, *map(len, places)]), pa.int32())
-        yield pa.record_batch({
-            "doc": batch.column(0), "digest": np.array(digests, np.uint64).view(np.int64),
-            "words": pa.array(words, pa.binary()),
-            "grams": pa.ListArray.from_arrays(offsets, np.concatenate(grams)),
-            "places": pa.ListArray.from_arrays(offsets, np.concatenate(places)),
-            "margins": pa.ListArray.from_arrays(offsets, np.concatenate(margins))})
-
-
-def _contexts(batches: Iterator[pa.RecordBatch], reach: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """A row per suffix that shares its first words: the words after them, and those before, nearest first."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
-            out: dict[str, list] = {k: [] for k in ("doc", "digest", "gram", "place", "margin", "n_before", "n_after", "before", "after")}
-            for doc, digest, words, at in zip(part.column("doc").to_pylist(), part.column("digest").to_pylist(),
-                                              part.column("words").to_pylist(), part.column("at")):
-                stream = np.frombuffer(words, "<u2")
-                padded = np.concatenate([np.zeros(reach, np.uint16), stream, np.zeros(reach, np.uint16)])
-                at = at.values
-                place = np.asarray(at.field("place"))
-                beside = np.arange(reach)
-                out["doc"].append(np.full(len(place), doc, np.int64))
-                out["digest"].append(np.full(len(place), digest, np.int64))
-                out["gram"].append(np.asarray(at.field("gram")))
-                out["place"].append(place)
-                out["margin"].append(np.asarray(at.field("margin")))
-                out["n_before"].append(np.minimum(place, reach))
-                out["n_after"].append(np.minimum(len(stream) - gram - place, reach))
-                out["before"].append(padded[(place + reach - 1)[:, None] - beside])
-                out["after"].append(padded[(place + reach + gram)[:, None] + beside])
-            columns = {k: np.concatenate(v) for k, v in out.items()}
-            n = len(columns["doc"])
-            for side in ("before", "after"):
-                raw = np.ascontiguousarray(columns[side].astype(">u2"))
-                columns[side] = pa.Array.from_buffers(pa.binary(2 * reach), n, [None, pa.py_buffer(raw)]).cast(pa.binary())
-            for side in ("place", "margin", "n_before", "n_after"):
-                columns[side] = columns[side].astype(np.int32)
-            yield pa.record_batch(columns)
-
-
-def _neighbour_matches(rows: pa.Table, reach: int) -> tuple[np.ndarray, ...]:
-    """For each row and the next: whether they share a long enough passage, and how far it reaches back and on.
-
-    The position must be the choice of a window inside the shared words. Every text with these words has chosen it
-    then, while a position chosen for what stands around the passage may be missing in some of them.
+                continue
+            grams, windows = gram_hashes(hashes, gram), gram_hashes(hashes, min_words)
+            position = window_positions(grams, min_words - gram + 1)
+            first = np.flatnonzero(np.diff(position, prepend=-1))
+            last = np.append(first[1:], len(position)) - 1
+            offsets = (position[first] - first).astype(np.uint64)
+            # the first and the last window hold all words of a block
+            block = ((windows[first] * _MULTIPLIER) ^ (windows[last] + offsets)) * _MULTIPLIER + (last - first).astype(np.uint64)
+            out["gram"].append(grams[position[first]].view(np.int64))
+            out["block"].append(block.view(np.int64))
+            out["doc"].append(np.full(len(first), doc, np.int64))
+            out["digest"].append(np.full(len(first), xxhash.xxh64_intdigest(text, 42), np.uint64).view(np.int64))
+            out["start"].append(first)
+            out["end"].append(last + min_words)
+        columns = {k: np.concatenate(v) for k, v in out.items()}
+        yield pa.record_batch(columns | {k: columns[k].astype(np.int32) for k in ("start", "end")})
+
+
+def _changes(rows: pa.Table, *columns: str) -> np.ndarray:
+    """Whether each row differs from the one before in any of the columns; the first row does."""
+    out = np.zeros(rows.num_rows, bool)
+    out[0] = True
+    for column in columns:
+        values = np.asarray(rows[column])
+        out[1:] |= values[1:] != values[:-1]
+    return out
+
+
+def _drop_from(rows: pa.Table, copies: np.ndarray, min_words: int) -> np.ndarray:
+    """Where the words to drop begin in each row that is a copy of the row before; the end of the row for others.
+
+    When the two overlap in one text, the first window of the earlier one stays.
     """
-    def common(side: str) -> np.ndarray:
-        raw = np.frombuffer(b"".join(rows[side].to_pylist()), np.uint16).reshape(rows.num_rows, reach)
-        same = np.column_stack([raw[1:] == raw[:-1], np.zeros(rows.num_rows - 1, bool)])
-        there = np.asarray(rows["n_" + side])
-        return np.minimum(np.argmin(same, axis=1), np.minimum(there[1:], there[:-1]))
+    start, end = np.asarray(rows["start"]), np.asarray(rows["end"])
+    near = np.where(_changes(rows, "doc", "digest"), 0, np.append(0, start[:-1]) + min_words)
+    return np.where(copies, np.maximum(start, near), end).astype(np.int32)
+
 
-    grams = np.asarray(rows["gram"])
-    back, on = common("before"), common("after")
-    before, behind = np.divmod(np.asarray(rows["margin"])[:-1], 1024)
-    return (grams[1:] == grams[:-1]) & (np.minimum(back, before) + np.minimum(on, behind) >= reach), back, on
+def _match_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Settle equal blocks; ``open`` marks those whose windows must be compared one by one.
 
+    These are the first of each kind where the blocks of a position differ. Positions at either end of a partition may
+    go on in another one, so their blocks are open too.
+    """
+    def match(rows: pa.Table, first: bool, last: bool) -> pa.RecordBatch:
+        rows = rows.filter(pa.array(_changes(rows, "gram", "block", *_PLACE)))  # equal rows of the input count once
+        new_gram, new_block = _changes(rows, "gram"), _changes(rows, "gram", "block")
+        number = np.cumsum(new_gram) - 1
+        differ = np.bincount(number, new_block) > 1
+        differ[0] |= first
+        differ[-1] |= last
+        shared = ~new_block | np.append(~new_block[1:], False)
+        is_open = new_block & differ[number]
+        out = rows.select([*_PLACE, "end"]).append_column("again", pa.array(_drop_from(rows, ~new_block, min_words)))
+        out = out.append_column("shared", pa.array(shared)).append_column("open", pa.array(is_open))
+        return out.filter(pa.array(shared | is_open))
+
+    held, first = None, True
+    for rows in whole_groups(batches, ["gram"]):
+        if held is not None:
+            yield from match(held, first, False).to_batches()
+            first = False
+        held = rows
+    if held is not None:
+        yield from match(held, first, True).to_batches()
 
-def _compare(batches: Iterator[pa.RecordBatch], reach: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """Compare each suffix with the next one in order; rows that match in a chain form a run.
 
-    The first and the last row of a partition come out with their context, so that they can be compared
-    with the neighbours that another partition holds.
+def _windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """A row per window of the open blocks of each text."""
+    for batch in batches:
+        out: dict[str, list] = {k: [np.empty(0, np.int64)] for k in ("window", *_PLACE)}
+        for doc, digest, text, blocks in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                             raw_texts(batch.column(2)), batch.column(3)):
+            windows = gram_hashes(word_hashes(text.split()), min_words)
+            first, end = (np.asarray(blocks.values.field(k)) for k in ("start", "end"))
+            start = np.concatenate([np.arange(a, b - min_words + 1) for a, b in zip(first, end)])
+            out["window"].append(windows[start].view(np.int64))
+            out["doc"].append(np.full(len(start), doc, np.int64))
+            out["digest"].append(np.full(len(start), digest, np.int64))
+            out["start"].append(start)
+        columns = {k: np.concatenate(v) for k, v in out.items()}
+        start = columns["start"].astype(np.int32)
+        yield pa.record_batch(columns | {"start": start, "end": start + np.int32(min_words)})
+
+
+def _match_windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Mark each window that equals the one before or behind it in order.
+
+    The first and the last row of a partition come out in any case, with the partition's number as ``edge``.
     """
     task = TaskContext.get()
-    run = (task.partitionId() if task else 0) << 40
+    part = task.partitionId() if task else 0
     held: pa.Table | None = None
-    fresh = True
-
-    def emit(rows: pa.Table, first: bool, last: bool) -> pa.RecordBatch:
-        nonlocal run
-        n = rows.num_rows
-        match, back, on = _neighbour_matches(rows, reach)
-        edge = np.zeros(1, bool)
-        to_next, to_last = np.append(match, False), np.append(edge, match)
-        sides = [np.where(m, v, 0) for m, v in ((match, back), (match, on))]
-        back, on = (np.maximum(np.append(v, 0), np.append(0, v)) for v in sides)
-        runs = run + np.cumsum(np.append(edge, ~match))
-        keep = to_next | to_last
-        edges = np.zeros(n, bool)
-        edges[0], edges[-1] = first, last
-        wanted = np.arange(n) >= (0 if first else 1)
-        wanted[-1] = last
-        run = int(runs[-2]) if n > 1 else run
-        place = np.asarray(rows["place"])
-        out = rows.append_column("start", pa.array((place - back).astype(np.int32)))
-        out = out.append_column("end", pa.array((place + gram + on).astype(np.int32)))
-        out = out.append_column("run", pa.array(runs)).append_column("shared", pa.array(keep))
-        out = out.append_column("edge", pa.array(edges))
-        bare = pa.array(~edges)
-        for side in ("before", "after"):
-            i = out.schema.get_field_index(side)
-            out = out.set_column(i, side, pc.if_else(bare, pa.scalar(None, pa.binary()), out[side]))
-        return out.filter(pa.array(wanted & (keep | edges))).combine_chunks()
 
+    def match(rows: pa.Table, n_known: int, last: bool) -> pa.Table:
+        """The rows after the ``n_known`` that were given out before; the last one waits unless it ends the partition."""
+        copies = ~_changes(rows, "window")
+        shared = copies | np.append(copies[1:], False)
+        edge = np.full(rows.num_rows, -1)
+        if not n_known:
+            edge[0] = part
+        if last:
+            edge[-1] = part
+        out = rows.append_column("again", pa.array(_drop_from(rows, copies, min_words)))
+        out = out.append_column("shared", pa.array(shared)).append_column("edge", pa.array(edge))
+        wanted = (shared | (edge >= 0)) & (np.arange(rows.num_rows) >= n_known)
+        wanted[-1] &= last
+        return out.filter(pa.array(wanted))
+
+    n_known = 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        if rows.num_rows < 3:
-            held = rows
-            continue
-        yield from emit(rows, fresh, False).to_batches()
-        held, fresh = rows.slice(rows.num_rows - 2), False
+        rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        rows = rows.filter(pa.array(_changes(rows, "window", *_PLACE)))  # equal rows of the input count once
+        if rows.num_rows > 2:
+            yield from match(rows, n_known, False).to_batches()
+            rows, n_known = rows.slice(rows.num_rows - 2), 1
+        held = rows
     if held is not None:
-        yield from emit(held, fresh, True).to_batches()
+        yield from match(held, n_known, True).to_batches()
+
+
+def _across_partitions(found: DataFrame, min_words: int) -> DataFrame:
+    """Compare the last window of each partition with the first of the next one; two rows per partition come to the driver."""
+    edges = found.filter("edge >= 0").orderBy("edge", "window", *_PLACE).toArrow()
+    rows = []
+    if edges.num_rows:
+        copies = ~_changes(edges, "window")
+        edges = edges.set_column(edges.schema.get_field_index("again"), "again", pa.array(_drop_from(edges, copies, min_words)))
+        places = edges.select([*_PLACE, "end", "again"]).to_pylist()
+        for i in np.flatnonzero(copies):
+            rows += [(*places[i].values(), True), (*(places[i - 1] | {"again": places[i - 1]["end"]}).values(), True)]
+    return found.sparkSession.createDataFrame(rows, _FOUND)
 
 
 def _spans_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unite the spans of each text: all shared words, and those that an earlier copy already has."""
+    """Unite the spans of each text: all shared words, and those that an earlier place already has."""
     for table in whole_groups(batches, ["doc", "digest"]):
-        doc, digest = np.asarray(table["doc"]), np.asarray(table["digest"])
-        start, end, first = (np.asarray(table[c]) for c in ("start", "end", "first"))
-        heads = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (digest[1:] != digest[:-1])))
+        start, end, again = (np.asarray(table[c]) for c in ("start", "end", "again"))
+        heads = np.flatnonzero(_changes(table, "doc", "digest"))
         lists: dict[str, list[np.ndarray]] = {"shared": [], "repeated": []}
-        for a, b in zip(heads, np.append(heads[1:], len(doc))):
-            shared = np.zeros(end[a:b].max() + 2, bool)
-            again, own = shared.copy(), shared.copy()
-            for s, e, f in zip(start[a:b].tolist(), end[a:b].tolist(), first[a:b].tolist()):
-                shared[s + 1:e + 1] = True
-                (own if f else again)[s + 1:e + 1] = True
-            for name, mask in (("shared", shared), ("repeated", again & ~own)):
-                lists[name].append(np.flatnonzero(mask[1:] != mask[:-1]).astype(np.int32))
-        columns = {"doc": doc[heads], "digest": digest[heads]}
+        for a, b in zip(heads, np.append(heads[1:], table.num_rows)):
+            for name, begin in (("shared", start), ("repeated", again)):
+                change = np.zeros(end[a:b].max() + 2, np.int64)
+                np.add.at(change, begin[a:b] + 1, 1)
+                np.add.at(change, end[a:b] + 1, -1)
+                inside = np.cumsum(change) > 0
+                lists[name].append(np.flatnonzero(inside[1:] != inside[:-1]).astype(np.int32))
+        columns = {k: np.asarray(table[k])[heads] for k in ("doc", "digest")}
         for name, cuts in lists.items():
             flat = np.concatenate(cuts)
             offsets = pa.array(np.cumsum([0, *(len(c) // 2 for c in cuts)]), pa.int32())
@@ -225,63 +223,36 @@ def _spans_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(columns)
 
 
-def _join_partitions(found: DataFrame, reach: int, gram: int) -> tuple[DataFrame, DataFrame]:
-    """Compare the last suffix of each partition with the first of the next one.
-
-    Two rows per partition come to the driver. Returns further spans, and the runs that go on in the next
-    partition with the run they belong to.
-    """
-    spark = found.sparkSession
-    edges = found.filter("edge").orderBy(F.shiftright("run", 40), *_ORDER).toArrow()
-    spans, joined = [], {}
-    if edges.num_rows > 1:
-        match, back, on = _neighbour_matches(edges, reach)
-        rows = edges.select(["doc", "digest", "place", "run"]).to_pylist()
-        for i in np.flatnonzero(match):
-            a, b = rows[i], rows[i + 1]
-            run = joined.get(a["run"], a["run"])
-            if b["run"] != a["run"]:
-                joined[b["run"]] = run
-            spans += [(r["doc"], r["digest"], r["place"], int(r["place"] - back[i]), int(r["place"] + gram + on[i]), run) for r in (a, b)]
-    return (spark.createDataFrame(spans, "doc long, digest long, place int, start int, end int, run long"),
-            spark.createDataFrame(list(joined.items()), "run long, joined long"))
-
-
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_words: int = MIN_WORDS, gram: int = GRAM) -> DataFrame:
     """Texts that share a passage of at least ``min_words`` words with another text or with themselves.
 
     Returns one row per such text: ``doc_id``, ``digest`` (XXH64 of the text), ``shared`` (all spans of
-    words found elsewhere too) and ``repeated`` (the part of them to drop so that one copy of each passage
-    stays, in the text with the smallest id). Spans count words from 0 and exclude their end.
+    words found elsewhere too) and ``repeated`` (the part of them to drop so that one copy of all words
+    stays, in the text with the smallest id that has them). Spans count words from 0 and exclude their end.
 
     Rows without an id and texts that are null or shorter than ``min_words`` share nothing. Rows equal in id
     and text count as one text. Ids must be whole numbers.
     """
-    reach = min_words - gram
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).filter("doc is not null")
-    suffixes, remove_suffixes = write_for_now(texts.mapInArrow(
-        lambda b: _suffixes(b, min_words, gram),
-        "doc long, digest long, words binary, grams array<long>, places array<int>, margins array<int>"), "suffixes")
-    places = (suffixes.select("doc", "digest", F.explode(F.arrays_zip("grams", "places", "margins")).alias("at"))
-              .select("doc", "digest", F.col("at.grams").alias("gram"), F.col("at.places").alias("place"), F.col("at.margins").alias("margin")))
-    common = places.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    wanted = (places.join(common, "gram").groupBy("doc", "digest")
-              .agg(F.collect_list(F.struct("gram", "place", "margin")).alias("at")))
-    ordered = (suffixes.select("doc", "digest", "words").join(wanted, ["doc", "digest"])
-               .mapInArrow(lambda b: _contexts(b, reach, gram),
-                           "doc long, digest long, gram long, place int, margin int, n_before int, n_after int, before binary, after binary")
-               .repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER))
-    found = materialize(ordered.mapInArrow(
-        lambda b: _compare(b, reach, gram),
-        ordered.schema.simpleString()[7:-1].replace(":", " ") + ", start int, end int, run long, shared boolean, edge boolean"), "matches")
-    remove_suffixes()
-    more, joined = _join_partitions(found, reach, gram)
-    spans = (found.filter("shared").select(more.columns).union(more).join(joined, "run", "left")
-             .withColumn("run", F.coalesce("joined", "run")).withColumn("at", F.struct("doc", "digest", "place")))
-    owners = spans.groupBy("run").agg(F.min("at").alias("owner"))
-    marked = spans.join(owners, "run").select("doc", "digest", "start", "end", (F.col("at") == F.col("owner")).alias("first"))
-    return (marked.repartition("doc", "digest").sortWithinPartitions("doc", "digest")
+    blocks, remove_blocks = write_for_now(texts.mapInArrow(
+        lambda b: _blocks(b, min_words, gram), "gram long, block long, doc long, digest long, start int, end int"), "blocks")
+    order = ["gram", "block", *_PLACE]
+    alike = materialize(blocks.repartitionByRange(*order).sortWithinPartitions(*order)
+                        .mapInArrow(lambda b: _match_blocks(b, min_words), _FOUND + ", open boolean"), "blocks_alike")
+    remove_blocks()
+
+    parts = alike.filter("open").groupBy("doc", "digest").agg(F.collect_set(F.struct("start", "end")).alias("blocks"))
+    order = ["window", *_PLACE]
+    windows = (texts.withColumn("digest", F.xxhash64("text")).join(parts, ["doc", "digest"]).select("doc", "digest", "text", "blocks")
+               .mapInArrow(lambda b: _windows(b, min_words), "window long, doc long, digest long, start int, end int")
+               .repartitionByRange(*order).sortWithinPartitions(*order))
+    single = materialize(windows.mapInArrow(lambda b: _match_windows(b, min_words), "window long, " + _FOUND + ", edge long"), "windows_alike")
+
+    columns = [*_PLACE, "end", "again"]
+    spans = (alike.filter("shared").select(columns).union(single.filter("shared").select(columns))
+             .union(_across_partitions(single, min_words).select(columns)))
+    return (spans.repartition("doc", "digest").sortWithinPartitions("doc", "digest")
             .mapInArrow(_spans_by_text, f"doc long, digest long, shared {_SPANS}, repeated {_SPANS}")
             .withColumnRenamed("doc", id_col))
 

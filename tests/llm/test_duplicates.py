@@ -146,3 +146,17 @@ def test_each_passage_stays_once(spark, with_passages):
     clean = {i: t for i, t in with_passages if i not in _shared_words(with_passages, 50)}
     assert clean.items() <= dict(left).items()
     assert passages.drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_words_beyond_a_shorter_copy_stay(spark):
+    rng = random.Random(11)
+    rows, notices = [], []
+    for i in range(0, 180, 3):
+        notice = [f"n{i}w{k}" for k in range(70)]
+        notices.append(notice)
+        rows += [(i + k, " ".join([_sentence(rng, 20), *notice[:size], _sentence(rng, 20)])) for k, size in enumerate((50, 70, 70))]
+    left = {r["doc_id"]: r["text"] for r in passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {w for t in left.values() for w in t.split()} == {w for _, t in rows for w in t.split()}  # nothing is lost
+    for i, notice in enumerate(notices):
+        kept = [[w for w in left[3 * i + k].split() if w in notice] for k in range(3)]
+        assert kept == [notice[:50], notice[50:], []]
