@@ -21,7 +21,7 @@ from prepframe.llm.words import raw_texts
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MIN_RUN = 8
-MAX_COVERED = 0.5
+MAX_COVERED = 0.44  # below the half that 3-word windows may fill, as words in longer runs are among those
 MAX_RUN = 100
 _CHUNK_WORDS = 200_000
 _COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "

@@ -51,6 +51,15 @@ def test_repetition_equals_every_window(spark):
     assert kept == {r["doc_id"] for r in rows if r["kept"]}
 
 
+def test_long_repeats_over_less_than_half_of_a_text(spark):
+    passage, others = [f"p{i}" for i in range(60)], [f"w{i}" for i in range(147)]
+    docs = spark.createDataFrame([(1, " ".join(passage + others + passage)), (2, " ".join(passage + others))], "doc_id long, text string")
+    first, second = repetition.repetition_report(docs).orderBy("doc_id").collect()
+    assert not first["base_failed"] and first["longest_repeat"] == 60 and not first["kept"]
+    assert second["kept"]
+    assert [r["doc_id"] for r in repetition.keep_good_texts(docs).collect()] == [2]
+
+
 def test_targets_are_reshared_until_none_is_above():
     assert mixing.target_sizes([100, 100, 100], [5, 2, 1]) == pytest.approx([200, 500 / 3, 250 / 3])
     assert mixing.target_sizes([0, 10], [5, 1]) == [0, 15]
