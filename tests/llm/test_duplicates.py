@@ -148,6 +148,11 @@ def test_each_passage_stays_once(spark, with_passages):
     assert passages.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def _found_words(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    return {r["doc_id"]: {w for s in r["shared"] for w in range(s["start"], s["end"])} for r in passages.shared_passages(docs).collect()}
+
+
 def test_words_beyond_a_shorter_copy_stay(spark):
     rng = random.Random(11)
     rows, notices = [], []
@@ -160,3 +165,19 @@ def test_words_beyond_a_shorter_copy_stay(spark):
     for i, notice in enumerate(notices):
         kept = [[w for w in left[3 * i + k].split() if w in notice] for k in range(3)]
         assert kept == [notice[:50], notice[50:], []]
+
+
+def test_long_passage_meets_its_copy_among_shorter_ones(spark):
+    rng = random.Random(12)
+    rows = [(1000, "a b " * 60), (1001, "a b " * 40)]
+    for i in range(12):
+        notice = _sentence(rng, 60).split()
+        rows += [(40 * i + k, " ".join([_sentence(rng, 15), *notice[0 if k in (7, 23) else 15:], _sentence(rng, 15)])) for k in range(40)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps small partitions apart, so that copies meet across them
+    try:
+        assert _found_words(spark, rows) == _shared_words(rows, 50)
+        left = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert not _shared_words([tuple(r) for r in left], 50)
+    assert {w for r in left for w in r["text"].split()} == {w for _, t in rows for w in t.split()}
