@@ -6,7 +6,7 @@ return. ``bytes.split`` cuts UTF-8 at exactly these six bytes, so words never ne
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 
 LOWER_ASCII = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+LOWER_BYTES = np.frombuffer(LOWER_ASCII, np.uint8)
 WORD_PATTERN = rb"[^\x20\x09-\x0D]+"
 
 
@@ -27,6 +28,42 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 12_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``most_bytes`` of text; a longer text stands alone. Null texts become empty."""
+    for batch in batches:
+        i = batch.schema.get_field_index(column)
+        texts = pc.fill_null(batch.column(i).cast(pa.binary()), b"")
+        batch = batch.set_column(i, column, texts)
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        begin = 0
+        while begin < batch.num_rows:
+            before = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
+def byte_runs(texts: pa.Array, inside: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All maximal runs of the bytes that ``inside`` marks, as binary values with A-Z in lower case.
+
+    Also returns the number of each run's text, and how many unmarked bytes stand before each run in all texts together.
+    ``texts`` is a binary column without nulls; no run goes on from one text into the next.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets.astype(np.int64) - offsets[0]
+    mask = inside(raw)
+    begins = mask.copy()
+    begins[1:] &= ~mask[:-1]
+    heads = offsets[:-1][np.diff(offsets) > 0]
+    begins[heads] = mask[heads]
+    at = np.flatnonzero(begins)
+    kept = LOWER_BYTES[raw[mask]]
+    starts = np.cumsum(mask, dtype=np.int64)[at] - 1
+    runs = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.append(starts, len(kept)).astype(np.int32)), pa.py_buffer(kept)])
+    return runs, np.searchsorted(offsets, at, "right") - 1, at - starts
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``keys`` so that no group of equal keys is cut between two tables.
 
