@@ -37,7 +37,7 @@ _ASCII_LETTERS = np.zeros(256, bool)
 _ASCII_LETTERS[[*range(65, 91), *range(97, 123)]] = True
 
 
-def _latin_letters(raw: np.ndarray) -> np.ndarray:
+def latin_letters(raw: np.ndarray) -> np.ndarray:
     """Marks a-z, A-Z and the two bytes of U+00C0 to U+00FF, of which the first is always 0xC3."""
     two_bytes = raw == 0xC3
     marked = _ASCII_LETTERS[raw] | two_bytes
@@ -52,7 +52,7 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            words, _, _ = byte_runs(chunk.column(0), _latin_letters)
+            words, _, _ = byte_runs(chunk.column(0), latin_letters)
             counts = pc.value_counts(words)
             yield pa.record_batch({"word": counts.field(0).cast(pa.string()), "n": counts.field(1)})
 
