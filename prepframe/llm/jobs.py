@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from prepframe.llm import embeddings, language, mixing, packing, passages, repetition, simhash, toxicity, urls, warc
+from prepframe.llm import contamination, embeddings, language, mixing, packing, passages, phrases, repetition, simhash, toxicity, urls, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = docs.join(_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
     model = toxicity.fit_toxicity(labelled.filter(_fold(5) != 0))
     return toxicity.score_toxicity(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document comes verbatim from benchmark items, and from how many of them."""
+    found = contamination.benchmark_traces(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))

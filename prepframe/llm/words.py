@@ -43,15 +43,19 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", most_by
             begin = end
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts one after another, and where each text begins and the last one ends."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]], offsets.astype(np.int64) - offsets[0]
+
+
 def byte_runs(texts: pa.Array, inside: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All maximal runs of the bytes that ``inside`` marks, as binary values with A-Z in lower case.
 
-    Also returns the number of each run's text, and how many unmarked bytes stand before each run in all texts together.
+    Also returns the number of each run's text, and where the run begins in the bytes of all texts together.
     ``texts`` is a binary column without nulls; no run goes on from one text into the next.
     """
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
-    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets.astype(np.int64) - offsets[0]
+    raw, offsets = text_bytes(texts)
     mask = inside(raw)
     begins = mask.copy()
     begins[1:] &= ~mask[:-1]
@@ -59,9 +63,9 @@ def byte_runs(texts: pa.Array, inside: Callable[[np.ndarray], np.ndarray]) -> tu
     begins[heads] = mask[heads]
     at = np.flatnonzero(begins)
     kept = LOWER_BYTES[raw[mask]]
-    starts = np.cumsum(mask, dtype=np.int64)[at] - 1
-    runs = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.append(starts, len(kept)).astype(np.int32)), pa.py_buffer(kept)])
-    return runs, np.searchsorted(offsets, at, "right") - 1, at - starts
+    ends = np.append(np.cumsum(mask, dtype=np.int64)[at] - 1, len(kept)).astype(np.int32)
+    runs = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(kept)])
+    return runs, np.searchsorted(offsets, at, "right") - 1, at
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
