@@ -81,8 +81,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; a fifth of them is held out of training."""
     docs = _table(spark, data_dir, "documents")
-    labelled = docs.join(_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.fit_toxicity(labelled.filter(_fold(5) != 0))
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels").filter(_fold(5) != 0))
     return toxicity.score_toxicity(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
 

@@ -24,8 +24,8 @@ _FORGET_AFTER = 300_000
 
 
 def letters_only(text: str | None) -> list[str]:
-    """The lower-cased runs of letters of a text."""
-    return _WORDS.findall(text.lower()) if text else []
+    """The lower-cased runs of letters of a text; signs for numbers such as ½ are no letters."""
+    return [word for word in _WORDS.findall(text.lower()) if not word.isnumeric()] if text else []
 
 
 class LanguageModel:
@@ -117,7 +117,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     """Learn a model from rows with a text and a language.
 
     About ``texts_per_language`` texts of each language are read, picked by a hash of the text, and the
-    ``max_words`` most frequent words are kept, so the model has the same size for any number of rows.
+    ``max_words`` words with the highest frequency in any language are kept, so the model has the same size for any number
+    of rows. Repeated rows are read together or not at all.
     Rows with a null text or language teach nothing; without any row the model knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
@@ -137,8 +138,9 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     languages = sorted(sizes)
     totals = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
-    words = (sample.mapInArrow(count, "lang string, word string, n long").groupBy("word").agg(F.sum("n").alias("n"), *totals)
-             .orderBy(F.desc("n"), "word").limit(max_words).drop("n").toArrow())
+    rates = F.array_max(F.array(*[F.col(f"n{i}") / min(texts_per_language, sizes[lang]) for i, lang in enumerate(languages)]))
+    words = (sample.mapInArrow(count, "lang string, word string, n long").groupBy("word").agg(*totals)
+             .orderBy(rates.desc(), "word").limit(max_words).toArrow())
     counts = np.column_stack([np.asarray(words[f"n{i}"]) for i in range(len(languages))])
     return LanguageModel(dict(zip(words["word"].to_pylist(), counts)), languages)
 

@@ -40,8 +40,12 @@ class _Ids(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)", re.IGNORECASE)
 
     def of_text(self, text: bytes) -> bytes:
+        if self.special.search(text):  # only exact spellings are special tokens, so letters must stay as they are
+            return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(self.__getitem__, _MARKS_AT_END.sub(rb" \1", text.lower()).split()))
 
     def __missing__(self, word: bytes) -> bytes:
@@ -133,10 +137,10 @@ def _pack(items: pd.DataFrame, capacity: int) -> pd.DataFrame:
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length") -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each lies in as few sequences as best fit finds.
 
-    Sequences hold at most ``capacity`` tokens and have no gaps; a piece must not be longer. Each group forwards at most
+    Columns of these names are replaced. Sequences hold at most ``capacity`` tokens and have no gaps; a piece must not be longer. Each group forwards at most
     ``ROOMIEST`` sequences to the next round, the emptiest ones: of the others, hardly any could take one more item.
     """
-    rows, _ = write_for_now(pieces.withColumn("__item", F.monotonically_increasing_id()), "pieces")
+    rows, _ = write_for_now(pieces.drop("sequence_id", "offset").withColumn("__item", F.monotonically_increasing_id()), "pieces")
     groups = max(1, ceil(rows.count() / GROUP_PIECES))
     schema = "item long, group int, bin long, offset long, fill long, onward boolean"
     pack = lambda items: items.groupBy("group").applyInPandas(lambda g: _pack(g, capacity), schema)

@@ -223,18 +223,22 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> To
     return ToxicityModel(table, STEEPNESS * line)
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_texts: int = MAX_TEXTS) -> ToxicityModel:
-    """Learn from rows with a text and a 0/1 label.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                 max_texts: int = MAX_TEXTS) -> ToxicityModel:
+    """Learn from the texts of ``docs`` whose id has a 0/1 label in ``labels``.
 
-    At most about ``max_texts`` texts are used, half of them toxic where there are enough, picked by a hash of
-    the text, so training takes the same time for any number of rows. Null texts and labels teach nothing.
+    At most about ``max_texts`` labels are used, half of them toxic where there are enough. They are picked by a hash of the id
+    before any text is read, so training takes the same time for any number of rows, and no text is shuffled. Null texts, ids
+    and labels teach nothing; equal rows of ``labels`` count once, repeated texts under other ids each time.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).dropna()
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna()
+    sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     share = F.lit(0.0)
     for label, n in sizes.items():
         share = F.when(F.col("toxic") == label, F.lit(min(1.0, max_texts / 2 / n))).otherwise(share)
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).toArrow()
+    picked = marks.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003).distinct()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
+    sample = texts.join(F.broadcast(picked), "id").select("text", "toxic").toArrow()
     sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])  # the same order on every run
     return train(sample["text"].to_pylist(), np.asarray(sample["toxic"]) == 1)
 

@@ -96,7 +96,7 @@ def test_mix_of_odd_rows(spark):
 
 def test_packing_keeps_every_token(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").filter("doc_id % 3 = 0")
-    docs = docs.union(spark.createDataFrame([(i - 100, t) for i, t in ODD_TEXTS] + [(-1, "A <|endoftext|>b<|endoftext|>")], docs.schema))
+    docs = docs.union(spark.createDataFrame([(i - 100, t) for i, t in ODD_TEXTS] + [(-1, "A <|endoftext|>b<|endoftext|>"), (-2, "A <|ENDOFTEXT|> b <|EndOfText|>")], docs.schema))
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file())
     rows = packing.pack_pieces(packing.token_pieces(docs, jobs.tokenizer_file(), capacity=512), capacity=512).collect()
     texts = sorted((r["doc_id"], r["text"] or "") for r in docs.collect())
@@ -160,6 +160,6 @@ def test_toxicity_of_built_texts():
 
 def test_toxicity_of_odd_tables(spark):
     docs = spark.createDataFrame(ODD_TEXTS, "doc_id long, text string").withColumn("toxic", F.lit(0))
-    model = toxicity.fit_toxicity(docs)
+    model = toxicity.fit_toxicity(docs, docs)
     assert {r["predicted"] for r in toxicity.score_toxicity(docs, model).collect()} == {0}
-    assert toxicity.score_toxicity(docs.limit(0), toxicity.fit_toxicity(docs.limit(0))).count() == 0
+    assert toxicity.score_toxicity(docs.limit(0), toxicity.fit_toxicity(docs.limit(0), docs.limit(0))).count() == 0
