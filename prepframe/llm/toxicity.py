@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 MAX_TEXTS = 4000
-LANDMARKS = 160
+LANDMARKS = 400
 DECAY = 0.7
-LEAST_ODDS = 1.0  # mean log odds of the most typical letter groups of a word that can be to blame
+LEAST_ODDS = 1.0  # log odds of the most typical letter group of a word that can be to blame
 WORST = 3  # words that decide on a text
 FLOOR = -1.0
 STEEPNESS = 3.0  # of the step from score 0 to 1
-TYPICAL = 3  # so many letter groups
+GROUP = 6  # letters in a row, the start sign included, that make a word suspicious at first
+HARD_WORDS, PLAIN_WORDS = 2000, 6000  # clean words in each round of training: those most like insults, and a random choice
 SPAN = 7
 _LETTERS = 64
 _START = 63
@@ -134,6 +135,18 @@ def _fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 30.0) -> np.ndarray
     return w
 
 
+def _letter_groups(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and numbers of all groups of ``GROUP`` letters in a row; a shorter word is one group."""
+    ends = np.repeat(np.append(starts[1:], len(flat)), np.diff(np.append(starts, len(flat))))
+    place = np.arange(len(flat))
+    place = place[(place + GROUP <= ends) | (flat == _START)]
+    code = np.zeros(len(place), np.int64)
+    padded = np.append(flat, np.zeros(GROUP, flat.dtype))
+    for i in range(GROUP):
+        code = code * _LETTERS + np.where(place + i < ends[place], padded[place + i], 0)
+    return place, np.unique(code, return_inverse=True)[1]
+
+
 def _word_kinds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The different words of all texts, and the numbers of those in each text."""
     numbers: dict[bytes, int] = {}
@@ -162,14 +175,14 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> To
     lengths = np.diff(np.append(starts, len(flat)))
     word_of = np.repeat(np.arange(n), lengths)
     close = [(word_of[at], number) for at, number, _ in _pieces(flat, starts)]
-    at, number = close[0]  # three letters in a row
-    by_word = np.split(number, np.searchsorted(at, np.arange(1, n)))
-    seen = np.zeros((2, size))
+    place, number = _letter_groups(flat, starts)
+    by_word = np.split(number, np.searchsorted(word_of[place], np.arange(1, n)))
+    seen = np.zeros((2, number.max() + 1))
     for label, words in zip(toxic, per_text):
         seen[int(label), np.unique(np.concatenate([by_word[w] for w in words]))] += 1
     odds = np.log((seen[1] + 0.5) / (toxic.sum() + 1)) - np.log((seen[0] + 0.5) / ((~toxic).sum() + 1))
     odds *= seen[1] / (seen[1] + 3)
-    worth = np.array([np.sort(odds[g])[-TYPICAL:].sum() / TYPICAL for g in by_word])
+    worth = np.array([odds[g].max() for g in by_word])
 
     clean = np.unique(np.concatenate([p for p, t in zip(per_text, toxic) if not t]))
     suspect = worth >= LEAST_ODDS
@@ -178,8 +191,8 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> To
     for _ in range(5):
         guilty = np.array([s[np.argmax(worth[s])] for s in suspects])
         kinds, often = np.unique(guilty, return_counts=True)
-        hard = clean[np.argsort(-worth[clean], kind="stable")[:2000]]
-        plain = np.unique(np.concatenate([hard, rng.choice(clean, min(len(clean), 6000), replace=False)]))
+        hard = clean[np.argsort(-worth[clean], kind="stable")[:HARD_WORDS]]
+        plain = np.unique(np.concatenate([hard, rng.choice(clean, min(len(clean), PLAIN_WORDS), replace=False)]))
         marks = np.concatenate([kinds[np.argsort(-often, kind="stable")[:landmarks * 3 // 4]], hard[:landmarks // 4]])
         features = np.zeros((size, len(marks)), np.float32)
         column = np.full(n, -1)

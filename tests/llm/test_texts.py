@@ -138,7 +138,7 @@ def test_languages_of_held_out_texts(spark, sf001):
 def test_languages_of_odd_texts(spark):
     rows = [("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "de"), ("x", None)]
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
-    texts = [(0, None), (1, "12 !?"), (2, "The dogs"), (3, "hunde"), (4, "ж" * 50)]
+    texts = [(0, None), (1, "12 ½ !?"), (2, "The dogs"), (3, "hunde"), (4, "ж" * 50)]
     docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("score", F.lit("own column"))
     found = [(r["lang_pred"], r["score"]) for r in language.predict_languages(docs, model).orderBy("doc_id").collect()]
     assert [p for p, _ in found[:4]] == ["und", "und", "en", "de"] and all(0 <= s <= 1 for _, s in found)
@@ -158,6 +158,17 @@ def test_toxicity_of_built_texts():
     assert scores[0] < 0.5 and (scores[1:5] >= 0.5).all() and (scores[5:] < 0.5).all()
 
 
+def test_toxicity_of_held_out_documents_in_each_language(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    truth = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").join(
+        spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id")
+    rows = jobs.document_toxicity(spark, folder).filter("held_out").join(truth, "doc_id").collect()
+    found = {lang: [r["predicted"] for r in rows if r["toxic"] and r["lang"] == lang] for lang in ("en", "de", "fr", "es")}
+    assert all(np.mean(f) > 0.5 for f in found.values()), found
+    assert np.mean(sum(found.values(), [])) > 0.8
+    assert np.mean([r["predicted"] for r in rows if r["toxic"] == 0]) < 0.01
+
+
 def test_toxicity_of_odd_tables(spark):
     docs = spark.createDataFrame(ODD_TEXTS, "doc_id long, text string").withColumn("toxic", F.lit(0))
     model = toxicity.fit_toxicity(docs, docs)
