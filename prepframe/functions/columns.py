@@ -79,10 +79,14 @@ def string_columns(df: DataFrame, exclude: tuple[str, ...] | list[str] = ()) ->
 
 
 def as_level_text(df: DataFrame, name: str) -> Column:
-    """A value as text for level tables: text unchanged, numbers as Spark prints them."""
+    """A value as text for level tables: text unchanged, whole numbers in plain digits, others as Spark prints them."""
+    c = col(name)
     if is_string_type(field_type(df, name)):
-        return col(name)
-    return col(name).cast("string")
+        return c
+    if is_float_type(field_type(df, name)):
+        whole = c.cast("decimal(38,0)")
+        return F.when(whole.cast("double") == c, whole.cast("string")).otherwise(c.cast("string"))
+    return c.cast("string")
 
 
 def round_half_even(c: Column, decimals: int = 2) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepframe.functions.columns import col, numeric_columns
-from prepframe.operators import lof, missing, outliers, profile, scale
+from prepframe.operators import impute, lof, missing, outliers, profile, scale
 from prepframe.plans.common import write_table
 from prepframe.session import materialize
 from prepframe.sources.tables import gems
@@ -14,6 +14,7 @@ from prepframe.sources.tables import gems
 ID = "gem_id"
 # The seven measurements that LOF and the outlier counts use, in table order.
 MEASUREMENTS = ["carat", "depth", "table_pct", "price", "x", "y", "z"]
+MEASUREMENTS_WITH_GAPS = ["depth", "table_pct", "x", "y", "z"]
 SCORE_CURVE_LENGTH = 51
 CUT_RANK = 3
 
@@ -33,6 +34,17 @@ def price_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataF
     return profile.histogram(gems(spark, data_dir), "price", bins)
 
 
+def measurement_knn_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the gems with each missing measurement filled by the mean of the five nearest gems that have it.
+
+    Distances are nan-Euclidean on all seven measurements, each scaled to [0, 1].
+    """
+    df = gems(spark, data_dir)
+    scaler = scale.fit_minmax(df, MEASUREMENTS)
+    filled = impute.knn_impute_all(df, ID, MEASUREMENTS_WITH_GAPS, {c: scaler.scale_column(c) for c in MEASUREMENTS}, k=5)
+    return write_table(filled, "gems_completed")
+
+
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOF score and label of every complete gem, on the unscaled measurements."""
     return lof.lof_scores(gems(spark, data_dir), ID, MEASUREMENTS, n_neighbors=20)

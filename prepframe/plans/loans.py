@@ -75,7 +75,7 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences from approximate quartiles of every numeric column in one pass."""
     df = loan_applications(spark, data_dir)
-    return outliers.approx_fences(df, numeric_role_columns(df))
+    return outliers.approx_fences(df, non_string_columns(df, exclude=(ID,)), min_distinct=10)
 
 
 def capped_income_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,24 +207,17 @@ def ext_source_knn_imputation(spark: SparkSession, data_dir: str, k: int = 5) ->
     Distances are nan-Euclidean over the min-max scaled amounts, children count,
     age and employment length (placeholder days read as missing) and the other
     two external scores, so a score is filled from applicants alike in all of
-    them; donors are the applications that have the score. Slabs of the kNN
-    search run along age, which every application has and which spreads evenly.
+    them; donors are the applications that have the score.
     One row per application: the scores as given and the filled ``*_knn`` scores.
     """
     df = loan_applications(spark, data_dir)
-    df = df.withColumn("days_employed",
-                       F.when(col("days_employed") != DAYS_EMPLOYED_PLACEHOLDER, col("days_employed")))
+    measured = materialize(df.select(ID, *EXT_SOURCES, *[col(c) for c in EXT_SOURCE_FEATURES]).withColumn(
+        "days_employed", F.when(col("days_employed") != DAYS_EMPLOYED_PLACEHOLDER, col("days_employed"))), "loans_measured")
     features = EXT_SOURCE_FEATURES + EXT_SOURCES
-    scaler = scale.fit_minmax(df, features)
-    scaled = materialize(df.select(ID, *[col(c).alias(f"{c}_observed") for c in EXT_SOURCES],
-                                   *[scaler.scale_column(f).alias(f) for f in features]), "loans_ext_scaled")
-    out = scaled.select(ID, *[f"{c}_observed" for c in EXT_SOURCES])
-    for c in EXT_SOURCES:
-        others = EXT_SOURCE_FEATURES + [s for s in EXT_SOURCES if s != c]
-        filled = impute.knn_impute(scaled.select(ID, c, f"{c}_observed", *others), ID, c, others, k=k,
-                                   value_col=f"{c}_observed", output_col=f"{c}_knn")
-        out = out.join(materialize(filled.select(ID, f"{c}_knn"), f"loans_{c}_knn"), ID)
-    return write_table(out.select(ID, *[x for c in EXT_SOURCES for x in (F.col(f"{c}_observed").alias(c), f"{c}_knn")]),
+    scaler = scale.fit_minmax(measured, features)
+    given = measured.select(ID, *[col(c).alias(f"{c}_given") for c in EXT_SOURCES], *[col(c) for c in features])
+    filled = impute.knn_impute_all(given, ID, EXT_SOURCES, {f: scaler.scale_column(f) for f in features}, k=k)
+    return write_table(filled.select(ID, *[x for c in EXT_SOURCES for x in (F.col(f"{c}_given").alias(c), F.col(c).alias(f"{c}_knn"))]),
                        "loan_ext_sources_imputed")
 
 

@@ -25,7 +25,9 @@ _NUMERIC_LONG = ("num_long AS (UNPIVOT (SELECT " + ", ".join(f"CAST({n} AS DOUBL
                  + " FROM apps) ON COLUMNS(*) INTO NAME column_name VALUE v)")
 
 # every column as text, for distinct counts and level tables
-_TEXT_LONG = ("txt_long AS (UNPIVOT (SELECT target AS __t, " + ", ".join(f"CAST({n} AS VARCHAR) AS {n}" for n in _NAMES)
+_AS_TEXT = {n: f"CASE WHEN {n} = trunc({n}) THEN CAST(CAST({n} AS HUGEINT) AS VARCHAR) ELSE CAST({n} AS VARCHAR) END" if t == "double"
+            else f"CAST({n} AS VARCHAR)" for n, t in _FIELDS}
+_TEXT_LONG = ("txt_long AS (UNPIVOT (SELECT target AS __t, " + ", ".join(f"{_AS_TEXT[n]} AS {n}" for n in _NAMES)
               + " FROM apps) ON COLUMNS(* EXCLUDE (__t)) INTO NAME column_name VALUE level)")
 
 _POSITIONS = "pos(column_name, position, data_type) AS (VALUES " + ", ".join(

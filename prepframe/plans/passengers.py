@@ -17,8 +17,8 @@ from prepframe.sources.tables import passengers
 
 ID = "passenger_id"
 TARGET = "survived"
-# Passenger columns delivered with gaps; each gets a missing flag.
-GAP_COLUMNS = ["age", "fare", "cabin", "embarked"]
+# Passenger columns that may be delivered with gaps; each gets a missing flag.
+GAP_COLUMNS = ["age", "sibsp", "parch", "ticket", "fare", "cabin", "embarked"]
 # Labels of the age-times-class quartiles, lowest first.
 AGE_PCLASS_LABELS = ["D", "C", "B", "A"]
 

@@ -60,7 +60,7 @@ MISSING_VS_TARGET_SQL = f"{_MISS} " + " UNION ALL ".join(
     f"SELECT '{n}' AS column_name, CAST({n} IS NULL AS INTEGER) AS na_flag, avg(CAST(survived AS DOUBLE)) AS target_mean, "
     f"count(*) AS count FROM p WHERE (SELECT n_miss FROM m WHERE column_name = '{n}') > 0 GROUP BY 2" for n in _NAMES)
 
-_GAPS = ["age", "fare", "cabin", "embarked"]
+_GAPS = ["age", "sibsp", "parch", "ticket", "fare", "cabin", "embarked"]
 MISSING_FLAGS_SQL = f"{P_CTE} SELECT passenger_id, " + ", ".join(
     f"CAST({c} IS NULL AS INTEGER) AS {c}_NA_FLAG" for c in _GAPS) + " FROM p"
 

@@ -36,20 +36,12 @@ def quarantine(df: DataFrame) -> DataFrame:
     return df.where(F.col("ts").isNull()).select(ID, "course_id", "timestamp", "ingested_at")
 
 
-AS_OF_CONF = "spark.prepframe.asOf"
+# Elapsed years and months count up to this day unless a job is given another one, so that reruns agree.
+AS_OF = dt.date(2025, 1, 1)
 
 
-def resolve_as_of(spark: SparkSession, as_of: dt.date | None = None) -> dt.date:
-    """The reference date: the argument, else the session setting ``spark.prepframe.asOf``, else today."""
-    if as_of is not None:
-        return as_of
-    text = spark.conf.get(AS_OF_CONF, None)
-    return dt.date.fromisoformat(text) if text else dt.date.today()
-
-
-def review_date_features(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def review_date_features(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Parse timestamps, quarantine the unparseable events and write the review feature table."""
-    as_of = resolve_as_of(spark, as_of)
     parsed = parse_reviews(course_reviews(spark, data_dir))
     write_table(quarantine(parsed), "course_reviews_quarantine")
     return write_table(date_features(parsed, as_of), "course_review_features")

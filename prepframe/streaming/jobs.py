@@ -143,11 +143,10 @@ def manifest_ingest_stream(spark: SparkSession, data_dir: str, run_dir: str | No
     return spark.read.parquet(f"{run}/out/passengers")
 
 
-def review_date_features_stream(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+def review_date_features_stream(spark: SparkSession, data_dir: str, as_of: dt.date = review_jobs.AS_OF,
                                 run_dir: str | None = None) -> DataFrame:
     """Stream the review events through the date-feature job and return the feature rows."""
     run = run_dir or new_run_dir(spark, "review_stream")
-    as_of = review_jobs.resolve_as_of(spark, as_of)
     await_all(start_review_features(spark, table_stream_path(spark, data_dir, "course_reviews"), f"{run}/out",
                                     f"{run}/checkpoint", as_of))
     return spark.read.parquet(f"{run}/out/features")

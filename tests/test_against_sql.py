@@ -92,10 +92,6 @@ def test_review_date_features_match_sql(spark, sf001):
     assert not mismatches(got, duckdb_result(sf001, reviews_sql.DATE_FEATURES_SQL))
 
 
-def test_reference_date_setting(spark, sf0001):
-    spark.conf.set(reviews.AS_OF_CONF, "2025-01-01")
-    try:
-        got = reviews.review_date_features(spark, sf0001)
-    finally:
-        spark.conf.unset(reviews.AS_OF_CONF)
+def test_reference_date_does_not_depend_on_the_day(spark, sf0001):
+    got = reviews.review_date_features(spark, sf0001)
     assert not mismatches(got, duckdb_result(sf0001, reviews_sql.DATE_FEATURES_SQL))

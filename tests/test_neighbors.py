@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from prepframe.operators import impute, lof, neighbors
 
@@ -156,6 +157,36 @@ def brute_nan_knn_fill(x: np.ndarray, target: np.ndarray, ids: np.ndarray, k: in
     return out
 
 
+@pytest.mark.parametrize("block", [40, 2048])
+def test_all_columns_filled_at_once_match_brute_force(spark, block):
+    rng = np.random.default_rng(17)
+    x = rng.integers(0, 6, size=(400, 4)).astype(float)  # whole numbers: many equal distances
+    x[:, 1:][rng.random((400, 3)) < [0.05, 0.3, 0.98]] = np.nan
+    ids = rng.permutation(400) + 7
+    names = ["a", "b", "c", "d"]
+    rows = [(int(i), "text", *[None if np.isnan(v) else float(v) for v in r]) for i, r in zip(ids, x)]
+    df = spark.createDataFrame(rows, "id long, note string, a double, b double, c double, d double")
+    got = impute.knn_impute_all(df, "id", ["b", "c", "d"], {n: F.col(n) for n in names}, k=5, block_size=block)
+    assert got.columns == df.columns
+    got = got.toPandas().set_index("id").loc[ids]
+    assert (got["note"] == "text").all()
+    for i, n in enumerate(names):
+        want = x[:, i].copy()
+        for row in np.flatnonzero(np.isnan(want)):
+            donors = np.flatnonzero(~np.isnan(x[:, i]))
+            diff = x[donors] - x[row]
+            dist = np.sqrt(4 / (~np.isnan(diff)).sum(axis=1) * np.nansum(diff ** 2, axis=1))
+            want[row] = x[donors[np.lexsort((ids[donors], dist))[:5]], i].mean()
+        np.testing.assert_allclose(got[n].to_numpy(), want)
+
+
+def test_column_without_values_stays_empty(spark):
+    df = spark.createDataFrame([(1, 1.0, None), (2, 2.0, None)], "id long, a double, b double")
+    got = impute.knn_impute_all(df, "id", ["b"], {"a": F.col("a"), "b": F.col("b")})
+    assert [r["b"] for r in got.collect()] == [None, None]
+    assert impute.knn_impute_all(df.limit(0), "id", ["b"], {"a": F.col("a"), "b": F.col("b")}).count() == 0
+
+
 def test_loan_ext_source_imputation_matches_brute_force(spark, odd_dir):
     from prepframe.plans import loans
     from prepframe.sources.tables import loan_applications
