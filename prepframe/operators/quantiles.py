@@ -1,328 +1,83 @@
-"""Exact quantiles by linear interpolation, computed without gathering a column.
+"""Exact quantiles by linear interpolation, for whole tables and per group, without gathering a column.
 
-The quantile at probability p over n sorted non-null values v[0..n-1] sits at
-position (n - 1) p; with f = floor and g = ceil of that position the result is
-v[f] + (v[g] - v[f]) (pos - f). Spark's ``percentile`` is exact but merges a map
-of every distinct value in one task, which does not survive a large
-high-cardinality column. Here the wanted ranks are found in a few passes:
+The quantile at probability p over n sorted non-null values v[0..n-1] sits at position (n - 1) p; with f = floor and
+g = ceil of that position the result is v[f] + (v[g] - v[f]) (pos - f). Spark's ``percentile`` is exact but merges all
+different values of a group in one task, which does not survive a large column with many values. Here no task sees more
+than its share:
 
-1. one aggregate counts the non-null values and takes approximate quantiles
-   slightly below and above each wanted rank (``percentile_approx`` keeps a
-   bounded sketch per partition);
-2. one aggregate counts, for every wanted rank, the values below its bracket and
-   inside it, checking that the rank falls in the bracket (widening when it
-   does not, narrowing with another sketch when the bracket is still large);
-3. the values inside the brackets, grouped by value, are collected - about
-   ``max_collect`` distinct values per bracket at most, however many rows repeat
-   them - and the exact order statistic is read off.
+1. Equal values are counted, before and after one shuffle.
+2. The counted values are range-partitioned in order, so that each range of a column (and group) lies in one partition.
+3. Adding up the sizes of the ranges tells in which of them the wanted ranks fall; only these ranges are walked through.
 
-Small columns skip the sketch: their brackets are the whole column. Any extra
-aggregate expressions the caller needs ride along in the first pass.
+Groups may have any size: one with most of the rows is spread over many ranges.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepframe.functions.columns import col
+from prepframe.session import materialize
 
-DEFAULT_ACCURACY = 10000
-DEFAULT_MAX_COLLECT = 20_000
 
+def _value(c: Column) -> Column:
+    number = c.cast("double")
+    return F.when(~F.isnan(number), number + F.lit(0.0))  # -0.0 and 0.0 are one value
 
-@dataclass
-class _Target:
-    column: str
-    rank: int
-    lo: float | None = None
-    hi: float | None = None
-    below: int = 0
-    within: int = 0
-    ready: bool = False
 
+def quantiles_by_group(df: DataFrame, by: list[str], values: dict[str, Column], probs: list[float]) -> DataFrame:
+    """A row per group and name in ``values``: the columns ``by``, ``name``, ``n`` and ``quantiles``.
 
-def _value(name: str) -> Column:
-    c = col(name).cast("double")
-    return F.when(~F.isnan(c), c)
-
-
-def _in_bracket(v: Column, t: _Target) -> Column:
-    cond = v.isNotNull()
-    if t.lo is not None:
-        cond = cond & (v >= F.lit(t.lo))
-    if t.hi is not None:
-        cond = cond & (v <= F.lit(t.hi))
-    return cond
-
-
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    extra_aggs: list[Column] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY,
-                    max_collect: int = DEFAULT_MAX_COLLECT,
-                    cache: bool = False
-                    ) -> tuple[dict[str, list[float | None]], dict[str, int], dict | None]:
-    """Exact interpolated quantiles of each column at each probability.
-
-    Returns ``(quantiles, counts, extras)``: quantiles maps a column to one value
-    per probability (None when the column has no values), counts maps it to its
-    non-null count, and extras maps the names of ``extra_aggs`` to their values.
-    ``extra_aggs`` may refer only to the quantile columns. With ``cache`` the
-    projected columns are persisted (memory, then disk) while the passes run.
+    ``n`` counts the non-null values, NaN being null; ``quantiles`` has one number per probability, in their order. Groups
+    without any value have no row. Null is a group of its own.
     """
-    extra_aggs = list(extra_aggs or [])
     for p in probs:
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability {p} outside [0, 1]")
-    if not columns:
-        row = df.agg(*extra_aggs).first() if extra_aggs else None
-        return {}, {}, (row.asDict() if row else None)
-    # the passes below read only these columns; keep them for the few passes of the fit
-    names = list(dict.fromkeys(columns))
-    df = df.select(*[_value(c).alias(c) for c in names])
-    if cache:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _exact(df, columns, probs, extra_aggs, accuracy, max_collect)
-    finally:
-        if cache:
-            df.unpersist()
-
-
-def _exact(df: DataFrame, columns: list[str], probs: list[float], extra_aggs: list[Column],
-           accuracy: int, max_collect: int):
-
-    margin = 2.0 / accuracy
-    bracket_probs = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 1)})
-    first = []
-    for i, c in enumerate(columns):
-        v = _value(c)
-        first.append(F.count(v).alias(f"__qn{i}"))
-        first.append(F.percentile_approx(v, bracket_probs, accuracy).alias(f"__qa{i}"))
-    row = df.agg(*first, *extra_aggs).first()
-    own = {f"__qn{i}" for i in range(len(columns))} | {f"__qa{i}" for i in range(len(columns))}
-    extras = {k: v for k, v in row.asDict().items() if k not in own} if extra_aggs else None
-
-    counts = {c: int(row[f"__qn{i}"]) for i, c in enumerate(columns)}
-    approx = {c: row[f"__qa{i}"] for i, c in enumerate(columns)}
+    keys = [f"key_{i}" for i in range(len(by))] + ["c"]
+    cells = F.filter(F.array(*[F.struct(F.lit(i).alias("c"), _value(v).alias("v")) for i, v in enumerate(values.values())]), lambda e: e["v"].isNotNull())
+    rows = df.select(*[col(b).alias(k) for b, k in zip(by, keys)], F.explode(cells).alias("e")).select(*keys[:-1], "e.c", "e.v")
+    counted = rows.groupBy(*keys, "v").agg(F.count("*").alias("m")).repartitionByRange(*keys, "v")
+    ranges = materialize(counted.withColumn("part", F.spark_partition_id()), "quantile_values")
+
+    sizes = ranges.groupBy(*keys, "part").agg(F.sum("m").alias("size"))
+    group = Window.partitionBy(*keys)
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    ranks = F.array_distinct(F.array(*[r for p in places for r in (F.floor(p), F.ceil(p))]))
+    between = lambda low, high: lambda r: (r >= F.col(low)) & (r < F.col(high))
+    wanted = (sizes.withColumn("high", F.sum("size").over(group.orderBy("part"))).withColumn("n", F.sum("size").over(group))
+              .withColumn("low", F.col("high") - F.col("size"))
+              .withColumn("ranks", F.filter(ranks, between("low", "high"))).where(F.size("ranks") > 0)
+              .select(*[F.col(k).alias(f"w_{k}") for k in keys], F.col("part").alias("w_part"), "low", "n", "ranks"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"w_{k}")) for k in keys], F.col("part") == F.col("w_part"))
+    upto = F.col("low") + F.sum("m").over(Window.partitionBy(*keys, "part").orderBy("v"))
+    found = (ranges.join(wanted, same).withColumn("upto", upto).withColumn("from", F.col("upto") - F.col("m"))
+             .select(*keys, "n", "v", F.explode(F.filter("ranks", between("from", "upto"))).alias("rank"))
+             .groupBy(*keys, "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at")))
+
+    def interpolated(p: Column) -> Column:
+        low, high = F.col("at")[F.floor(p)], F.col("at")[F.ceil(p)]
+        return F.when(F.floor(p) == F.ceil(p), low).otherwise(low + (high - low) * (p - F.floor(p)))
+
+    names = F.array(*[F.lit(name) for name in values])
+    return found.select(*[F.col(k).alias(b) for b, k in zip(by, keys)], F.get(names, F.col("c")).alias("name"), "n",
+                        F.array(*[interpolated(p) for p in places]).alias("quantiles"))
 
-    # One target per distinct (column, rank) needed by any probability.
-    targets: dict[tuple[str, int], _Target] = {}
-    for c in columns:
-        n = counts[c]
-        if n == 0:
-            continue
-        for p in probs:
-            pos = (n - 1) * p
-            for r in {math.floor(pos), math.ceil(pos)}:
-                if (c, r) in targets:
-                    continue
-                t = _Target(c, r)
-                if n > max_collect and approx[c] is not None:
-                    # sketch values a little below and above probability p
-                    grid = approx[c]
-                    t.lo = grid[bracket_probs.index(min(1.0, max(0.0, p - margin)))]
-                    t.hi = grid[bracket_probs.index(min(1.0, max(0.0, p + margin)))]
-                else:
-                    t.below, t.within, t.ready = 0, n, True
-                targets[(c, r)] = t
 
-    # brackets expected to hold more than max_collect rows are narrowed first
-    big = {key: t for key, t in targets.items()
-           if not t.ready and counts[t.column] * 4 / accuracy > max_collect}
-    if big:
-        _narrow(df, big, counts, accuracy, max_collect)
-    values, failed = _segment_pass(df, targets, max_collect)
-    if failed:
-        for t in failed.values():
-            t.ready = False
-        _narrow(df, failed, counts, accuracy, max_collect)
-        values.update(_collect_ranks(df, failed))
-
-    result: dict[str, list[float | None]] = {}
-    for c in columns:
-        n = counts[c]
-        out: list[float | None] = []
-        for p in probs:
-            if n == 0:
-                out.append(None)
-                continue
-            pos = (n - 1) * p
-            f, g = math.floor(pos), math.ceil(pos)
-            vf, vg = values[(c, f)], values[(c, g)]
-            out.append(vf if f == g else vf + (vg - vf) * (pos - f))
-        result[c] = out
-    return result, counts, extras
-
-
-def _segment_pass(df: DataFrame, targets: dict, max_collect: int) -> tuple[dict, dict]:
-    """One pass that yields both the exact count below every bracket and the values inside it.
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
+                    extra_aggs: list[Column] | None = None) -> tuple[dict[str, list[float | None]], dict[str, int], dict | None]:
+    """Exact interpolated quantiles of each column at each probability, for later steps to use.
 
-    For each column, every row contributes one element: its value when it lies in
-    one of the column's brackets, otherwise the index of the gap between bracket
-    edges it falls in. Grouped by (column, gap, value), the result is small, and
-    the count below a bracket is the sum over the gaps and values under its lower
-    edge. Targets whose rank turns out not to lie in their bracket are returned as
-    failed, for the narrowing loop.
+    Returns ``(quantiles, counts, extras)``: quantiles maps a column to one value
+    per probability (None when the column has no values), counts maps it to its
+    non-null count, and extras maps the names of ``extra_aggs`` to their values.
     """
-    if not targets:
-        return {}, {}
-    by_col: dict[str, list[_Target]] = {}
-    for t in targets.values():
-        by_col.setdefault(t.column, []).append(t)
-    cols = list(by_col)
-    edges = {c: sorted({e for t in by_col[c] for e in (t.lo, t.hi) if e is not None}) for c in cols}
-    items = []
-    for i, c in enumerate(cols):
-        v = col(c)
-        inside = F.lit(False)
-        for lo, hi in {(t.lo, t.hi) for t in by_col[c]}:
-            inside = inside | _in_bracket(v, _Target(c, 0, lo, hi))
-        gap = F.lit(0)
-        for e in edges[c]:
-            gap = gap + (v > F.lit(e)).cast("int")
-        items.append(F.when(v.isNotNull(), F.struct(F.lit(i).alias("c"),
-                                                   F.when(inside, F.lit(-1)).otherwise(gap).alias("g"),
-                                                   F.when(inside, v).alias("v"))))
-    cap = max_collect * 2 * sum(len({(t.lo, t.hi) for t in ts}) for ts in by_col.values()) \
-        + sum(len(e) + 1 for e in edges.values())
-    rows = (df.select(F.explode(F.filter(F.array(*items), lambda e: e.isNotNull())).alias("e"))
-            .select("e.c", "e.g", "e.v").groupBy("c", "g", "v").count()
-            .limit(cap + 1).collect())
-    if len(rows) > cap:
-        return {}, dict(targets)
-    inside_vals: dict[str, list[tuple[float, int]]] = {c: [] for c in cols}
-    gaps: dict[str, dict[int, int]] = {c: {} for c in cols}
-    for r in rows:
-        c = cols[r["c"]]
-        if r["g"] == -1:
-            inside_vals[c].append((r["v"], r["count"]))
-        else:
-            gaps[c][r["g"]] = gaps[c].get(r["g"], 0) + r["count"]
-    for c in cols:
-        inside_vals[c].sort()
-    values, failed = {}, {}
-    for key, t in targets.items():
-        c, e = t.column, edges[t.column]
-        if t.lo is None:
-            below = 0
-        else:
-            below = sum(n for v, n in inside_vals[c] if v < t.lo)
-            below += sum(n for g, n in gaps[c].items() if g < len(e) and e[g] <= t.lo)
-        chosen = [(v, n) for v, n in inside_vals[c]
-                  if (t.lo is None or v >= t.lo) and (t.hi is None or v <= t.hi)]
-        seen, need = 0, t.rank - below
-        found = None
-        if need >= 0:
-            for v, n in chosen:
-                seen += n
-                if seen > need:
-                    found = v
-                    break
-        if found is None:
-            t.lo, t.hi = (None if need < 0 else t.lo), (None if need >= 0 else t.hi)
-            failed[key] = t
-        else:
-            values[key] = found
-    return values, failed
-
-
-def _narrow(df: DataFrame, targets: dict, counts: dict, accuracy: int, max_collect: int) -> None:
-    """Check and tighten brackets until each holds its rank and is small enough."""
-    for _ in range(12):
-        open_targets = [t for t in targets.values() if not t.ready]
-        if not open_targets:
-            return
-        # targets sharing a column and bracket share their counts
-        keys: dict[tuple, int] = {}
-        for t in open_targets:
-            keys.setdefault((t.column, t.lo, t.hi), len(keys))
-        exprs = []
-        for (c, lo, hi), i in keys.items():
-            v = col(c)
-            below = F.lit(0) if lo is None else F.count_if(v < F.lit(lo))
-            exprs.append(below.alias(f"b{i}"))
-            exprs.append(F.count_if(_in_bracket(v, _Target(c, 0, lo, hi))).alias(f"w{i}"))
-        row = df.agg(*exprs).first()
-        large = []
-        for t in open_targets:
-            i = keys[(t.column, t.lo, t.hi)]
-            t.below, t.within = int(row[f"b{i}"]), int(row[f"w{i}"])
-            if t.below > t.rank:
-                t.lo, t.below = None, 0
-                continue
-            if t.below + t.within <= t.rank:
-                t.hi = None
-                continue
-            if t.within <= max_collect:
-                t.ready = True
-            else:
-                large.append(t)
-        refine = []
-        if large:
-            # the collect step groups by value, so distinct values bound its size
-            row = df.agg(*[F.approx_count_distinct(F.when(_in_bracket(_value(t.column), t), _value(t.column)))
-                           .alias(f"d{i}") for i, t in enumerate(large)]).first()
-            for i, t in enumerate(large):
-                if int(row[f"d{i}"]) <= max_collect // 2:
-                    t.ready = True
-                else:
-                    refine.append(t)
-        if refine:
-            margin = 2.0 / accuracy
-            exprs = []
-            for i, t in enumerate(refine):
-                v = _value(t.column)
-                rel = (t.rank - t.below) / max(t.within - 1, 1)
-                grid = [max(0.0, rel - margin), min(1.0, rel + margin)]
-                exprs.append(F.percentile_approx(F.when(_in_bracket(v, t), v), grid, accuracy).alias(f"r{i}"))
-            row = df.agg(*exprs).first()
-            for i, t in enumerate(refine):
-                lo, hi = row[f"r{i}"]
-                t.lo, t.hi = lo, hi
-    raise RuntimeError("quantile brackets did not converge")
-
-
-def _collect_ranks(df: DataFrame, targets: dict) -> dict[tuple[str, int], float]:
-    """Read the exact order statistics out of the (small) brackets."""
-    if not targets:
-        return {}
-    tlist = list(targets.values())
-    # targets sharing a column and bracket share one collected list
-    brackets: dict[tuple, int] = {}
-    for t in tlist:
-        brackets.setdefault((t.column, t.lo, t.hi), len(brackets))
-    items = []
-    for (c, lo, hi), bid in brackets.items():
-        v = _value(c)
-        probe = _Target(c, 0, lo, hi)
-        items.append(F.when(_in_bracket(v, probe), F.struct(F.lit(bid).alias("b"), v.alias("v"))))
-    exploded = (df.select(F.explode(F.filter(F.array(*items), lambda e: e.isNotNull())).alias("e"))
-                .select("e.b", "e.v"))
-    rows = exploded.groupBy("b", "v").count().collect()
-    per_bracket: dict[int, list[tuple[float, int]]] = {}
-    for r in rows:
-        per_bracket.setdefault(r["b"], []).append((r["v"], r["count"]))
-    out = {}
-    for t in tlist:
-        vals = sorted(per_bracket.get(brackets[(t.column, t.lo, t.hi)], []))
-        need = t.rank - t.below
-        seen = 0
-        for v, cnt in vals:
-            seen += cnt
-            if seen > need:
-                out[(t.column, t.rank)] = v
-                break
-        else:
-            raise RuntimeError(f"rank {t.rank} of {t.column} not found in its bracket")
-    return out
-
-
-def quantile_table(df: DataFrame, column: str, probs: list[float]) -> list[tuple[float, float | None]]:
-    """(p, value) pairs for one column."""
-    qs, _, _ = exact_quantiles(df, [column], probs)
-    return list(zip(probs, qs[column]))
+    found = {}
+    if columns:
+        found = {r["name"]: r for r in quantiles_by_group(df, [], {c: col(c) for c in columns}, probs).collect()}
+    extras = df.agg(*extra_aggs).first().asDict() if extra_aggs else None
+    quantiles = {c: list(found[c]["quantiles"]) if c in found else [None] * len(probs) for c in columns}
+    return quantiles, {c: found[c]["n"] if c in found else 0 for c in columns}, extras

@@ -42,6 +42,11 @@ def categorical_role_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c in roles.categorical and c != ID]
 
 
+def applications_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications written without copies, for jobs that read them several times: copies are dropped in one shuffle."""
+    return materialize(loan_applications(spark, data_dir), "loan_applications")
+
+
 def application_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the schema, drop re-delivered copies, clean NaN and write one row per application."""
     raw = check_schema(read_table(spark, data_dir, "loan_applications"), LOAN_APPLICATION_SCHEMA)
@@ -54,7 +59,7 @@ def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.column_roles(loan_applications(spark, data_dir), cat_th=10, car_th=20)
+    return profile.column_roles(applications_once(spark, data_dir), cat_th=10, car_th=20)
 
 
 def approx_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +67,12 @@ def approx_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoding_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.encoding_candidates(loan_applications(spark, data_dir))
+    return profile.encoding_candidates(applications_once(spark, data_dir))
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """IQR fences, counts below and above, and whether any outlier exists, per numeric column."""
-    df = loan_applications(spark, data_dir)
+    df = applications_once(spark, data_dir)
     fences = outliers.fit_fences(df, numeric_role_columns(df))
     return outliers.outlier_report(df, fences)
 
@@ -80,7 +85,7 @@ def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_income_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per organization type (null its own group): count, income outliers, capped mean income, target mean."""
-    df = loan_applications(spark, data_dir)
+    df = applications_once(spark, data_dir)
     fence = outliers.fit_fences(df, [INCOME])[INCOME]
     return (df.groupBy("organization_type")
             .agg(F.count(F.lit(1)).alias("n"),
@@ -90,12 +95,12 @@ def capped_income_by_organization(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = loan_applications(spark, data_dir)
+    df = applications_once(spark, data_dir)
     return profile.describe(df, non_string_columns(df))
 
 
 def income_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.numeric_summary(loan_applications(spark, data_dir), INCOME)
+    return profile.numeric_summary(applications_once(spark, data_dir), INCOME)
 
 
 def occupation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +108,12 @@ def occupation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = loan_applications(spark, data_dir)
+    df = applications_once(spark, data_dir)
     return profile.category_summary(df, categorical_role_columns(df))
 
 
 def rare_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = loan_applications(spark, data_dir)
+    df = applications_once(spark, data_dir)
     return profile.rare_analysis(df, TARGET, categorical_role_columns(df))
 
 
@@ -157,7 +162,7 @@ def nullity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = loan_applications(spark, data_dir)
+    df = applications_once(spark, data_dir)
     return missing.missing_vs_target(df, TARGET, missing.columns_with_gaps(df))
 
 
@@ -168,7 +173,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_screen(spark: SparkSession, data_dir: str, threshold: float = 0.90) -> DataFrame:
     """Columns to drop for high correlation with an earlier column; writes the reduced table."""
-    df = loan_applications(spark, data_dir)
+    df = applications_once(spark, data_dir)
     pairs = correlation.high_correlation(df, non_string_columns(df), threshold)
     drop = sorted({r["drop_col"] for r in pairs.collect()})
     write_table(df.drop(*drop), "loan_applications_decorrelated")
@@ -177,7 +182,7 @@ def correlation_screen(spark: SparkSession, data_dir: str, threshold: float = 0.
 
 def amount_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the four money amounts to [0, 1]; the fitted ranges are stored with the output."""
-    df = loan_applications(spark, data_dir)
+    df = applications_once(spark, data_dir)
     scaler = scale.fit_minmax(df, MONEY_AMOUNTS)
     write_params(spark, "loan_amount_minmax_params", {"ranges": scaler.ranges})
     return scaler.transform(df.select(ID, *MONEY_AMOUNTS))
@@ -185,7 +190,7 @@ def amount_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label-encode every two-valued string column; missing takes the next code."""
-    df = loan_applications(spark, data_dir)
+    df = applications_once(spark, data_dir)
     cols = encode.binary_columns(df)
     enc = encode.fit_label_encoder(df, cols)
     write_params(spark, "loan_binary_codes", {"levels": enc.levels})
@@ -194,7 +199,7 @@ def binary_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rare_encoding(spark: SparkSession, data_dir: str, rare_perc: float = 0.01) -> DataFrame:
     """Replace string levels under ``rare_perc`` of all rows by Rare; store levels, write the table."""
-    df = loan_applications(spark, data_dir)
+    df = applications_once(spark, data_dir)
     cols = string_columns(df)
     enc = encode.fit_rare_encoder(df, cols, rare_perc)
     write_params(spark, "loan_rare_levels", {"rare_perc": rare_perc, "frequent": enc.frequent})

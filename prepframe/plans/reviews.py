@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from prepframe.functions import dates
 from prepframe.functions.columns import col
 from prepframe.operators import outliers
-from prepframe.operators.quantiles import exact_quantiles
+from prepframe.operators.quantiles import exact_quantiles, quantiles_by_group
 from prepframe.plans.common import write_table
+from prepframe.session import materialize
 from prepframe.sources.tables import course_reviews
 
 ID = "review_id"
@@ -72,10 +73,12 @@ def _days(start: Column, end: Column) -> Column:
 def monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, mean rating, rating to date and median days since enrolment of each course and month with reviews."""
     df = parse_reviews(course_reviews(spark, data_dir)).where(F.col("ts").isNotNull())
-    enrolled = dates.parse_timestamp(col("enrolled"))
-    months = (df.groupBy("course_id", F.year("ts").alias("year"), F.month("ts").alias("month"))
-              .agg(F.count("*").alias("n_reviews"), F.sum("rating").alias("total"), F.count("rating").alias("rated"),
-                   F.median(_days(enrolled, F.col("ts"))).alias("median_days_enrolled")))
+    df = df.select("course_id", F.year("ts").alias("year"), F.month("ts").alias("month"), "rating",
+                   _days(dates.parse_timestamp(col("enrolled")), F.col("ts")).alias("days"))
+    df, month = materialize(df, "review_months"), ["course_id", "year", "month"]
+    months = df.groupBy(month).agg(F.count("*").alias("n_reviews"), F.sum("rating").alias("total"), F.count("rating").alias("rated"))
+    medians = quantiles_by_group(df, month, {"days": F.col("days")}, [0.5]).select(*month, F.col("quantiles")[0].alias("median_days_enrolled"))
     to_date = Window.partitionBy("course_id").orderBy("year", "month")
-    return months.select("course_id", "year", "month", "n_reviews", (F.col("total") / F.col("rated")).alias("rating_mean"),
-                         (F.sum("total").over(to_date) / F.sum("rated").over(to_date)).alias("rating_to_date"), "median_days_enrolled")
+    return months.join(medians, month, "left").select(
+        *month, "n_reviews", (F.col("total") / F.col("rated")).alias("rating_mean"),
+        (F.sum("total").over(to_date) / F.sum("rated").over(to_date)).alias("rating_to_date"), "median_days_enrolled")
