@@ -8,9 +8,11 @@ ties broken by the smaller id):
 * lrd(p) = 1 / (mean reach(p, o) over p's neighbours + 1e-10);
 * score(p) = -(mean of lrd(o) / lrd(p) over p's neighbours).
 
-Scores are negative; a score below -1.5 is labelled -1 (outlier), else 1. The
-edge table is written once to the checkpoint folder because the three steps
-read it again; each step is a join on the neighbour id and a grouped aggregate.
+Scores are negative; a score below -1.5 is labelled -1 (outlier), else 1.
+
+Equal rows have equal neighbours and scores, so each different point is searched and scored once. Its neighbours are
+listed as points with the number of their rows among the k. However many rows repeat a point, it is then named by its
+few different neighbours only, and no join has a key with a large share of the rows.
 """
 
 from __future__ import annotations
@@ -35,16 +37,23 @@ def lof_scores(df: DataFrame, id_col: str, features: list[str], n_neighbors: int
         return points.select(col(id_col), F.lit(None).cast("double").alias("lof_score"),
                              F.lit(None).cast("int").alias("label"))
     k = min(n_neighbors, n - 1)
-    edges = materialize(knn_join(points, points, k, features, id_col, metric="euclidean",
-                                 exclude_self=True), "lof_edges")
-    kdist = edges.where(F.col("rank") == k).select(F.col("qid").alias("nid"), F.col("dist").alias("kdist"))
-    reach = edges.join(kdist, "nid").select("qid", "nid", F.greatest("dist", "kdist").alias("reach"))
-    lrd = reach.groupBy("qid").agg((F.lit(1.0) / (F.avg("reach") + F.lit(LOF_EPSILON))).alias("lrd"))
-    nbr = edges.select("qid", "nid").join(lrd.select(F.col("qid").alias("nid"), F.col("lrd").alias("lrd_o")), "nid")
-    ratio = (nbr.join(lrd, "qid")
-             .groupBy("qid").agg((-F.avg(F.col("lrd_o") / F.col("lrd"))).alias("lof_score")))
-    return ratio.select(F.col("qid").alias(id_col), "lof_score",
-                        F.when(F.col("lof_score") < OUTLIER_SCORE, F.lit(-1)).otherwise(F.lit(1)).alias("label"))
+    # k + 1 rows of a point are enough: k neighbours for the one that is searched for
+    copy = F.row_number().over(Window.partitionBy(*[col(f) for f in features]).orderBy(col(id_col)))
+    rows = materialize(points.select(col(id_col).cast("long").alias("id"), *[col(f) for f in features], copy.alias("copy")).where(F.col("copy") <= k + 1), "lof_points")
+    searched = rows.where("copy = 1")
+    edges = materialize(knn_join(searched, rows, k, features, "id", metric="euclidean", exclude_self=True), "lof_edges")
+    point_of = rows.select(F.col("id").alias("nid"), F.min("id").over(Window.partitionBy(*[col(f) for f in features])).alias("point"))
+    near = edges.join(point_of, "nid").groupBy("qid", "point").agg(F.count("*").alias("times"), F.max("dist").alias("dist"))
+    near = materialize(near, "lof_neighbours")
+
+    kdist = edges.where(F.col("rank") == k).select(F.col("qid").alias("point"), F.col("dist").alias("kdist"))
+    reach = near.join(kdist, "point").groupBy("qid").agg((F.sum(F.col("times") * F.greatest("dist", "kdist")) / k).alias("reach"))
+    lrd = materialize(reach.select("qid", (F.lit(1.0) / (F.col("reach") + F.lit(LOF_EPSILON))).alias("lrd")), "lof_density")
+    ratio = (near.join(lrd.select(F.col("qid").alias("point"), F.col("lrd").alias("lrd_o")), "point").join(lrd, "qid")
+             .groupBy("qid").agg((-F.sum(F.col("times") * (F.col("lrd_o") / F.col("lrd"))) / k).alias("lof_score")))
+    scored = searched.join(ratio, searched["id"] == ratio["qid"]).select(*[col(f) for f in features], "lof_score")
+    return points.join(scored, features).select(col(id_col), "lof_score",
+                                                F.when(F.col("lof_score") < OUTLIER_SCORE, F.lit(-1)).otherwise(F.lit(1)).alias("label"))
 
 
 def lowest_scores(scores: DataFrame, id_col: str, n: int = 51) -> DataFrame:

@@ -9,11 +9,11 @@ needs them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepframe.functions.columns import clean_nan, col, non_string_columns, string_columns
-from prepframe.operators import correlation, encode, impute, missing, outliers, profile, scale
+from prepframe.operators import association, correlation, encode, impute, missing, outliers, prepare, profile, scale
 from prepframe.plans.common import write_params, write_table
 from prepframe.session import materialize
 from prepframe.sources.tables import (LOAN_APPLICATION_SCHEMA, check_schema, drop_copies,
@@ -229,18 +229,53 @@ def ext_source_knn_imputation(spark: SparkSession, data_dir: str, k: int = 5) ->
 EXTERNAL_SCORES = ["ext_source_1", "ext_source_2", "ext_source_3"]
 
 
-def feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the application features: credit burden, employment relative to age, and the external scores together."""
-    df = loan_applications(spark, data_dir)
+def derived_features() -> list[Column]:
+    """Credit burden, employment relative to age, and the external scores together."""
     ratio = lambda a, b: F.when(col(b) != 0, col(a) / col(b))
     known = F.array_compact(F.array(*[col(c) for c in EXTERNAL_SCORES]))
-    features = df.select(
-        "sk_id_curr",
+    return [
         ratio("amt_credit", "amt_income_total").alias("credit_income_ratio"),
         ratio("amt_annuity", "amt_income_total").alias("annuity_income_ratio"),
         ratio("amt_credit", "amt_annuity").alias("credit_annuity_ratio"),
         ratio("amt_credit", "amt_goods_price").alias("credit_goods_ratio"),
         F.when(col("days_employed") != DAYS_EMPLOYED_PLACEHOLDER, ratio("days_employed", "days_birth")).alias("employed_age_ratio"),
         F.size(known).alias("ext_source_count"),
-        F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda a, b: a + b) / F.size(known)).alias("ext_source_mean"))
-    return write_table(features, "loan_features")
+        F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda a, b: a + b) / F.size(known)).alias("ext_source_mean")]
+
+
+def feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the derived features of every application."""
+    df = loan_applications(spark, data_dir)
+    return write_table(df.select(ID, *derived_features()), "loan_features")
+
+
+# Numbers that are capped and scaled when applications are prepared for a model.
+PREPARED_NUMBERS = MONEY_AMOUNTS + ["own_car_age"]
+
+
+def train_test_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write prepared training and test tables; every fourth id is for the test, and only the others teach the preparation."""
+    df = applications_once(spark, data_dir)
+    is_test = F.pmod(col(ID), F.lit(4)) == 0
+    train = df.where(~is_test)
+    fitted = prepare.fit_preparation(train, PREPARED_NUMBERS, string_columns(df), rare_perc=0.01)
+    write_params(spark, "loan_preparation", fitted.to_dict())
+    parts = [write_table(fitted.transform(rows).select(F.lit(part).alias("part"), *[col(c) for c in df.columns]), f"loan_{part}")
+             for part, rows in (("train", train), ("test", df.where(is_test)))]
+    return parts[0].unionByName(parts[1])
+
+
+def _all_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications with their derived features."""
+    df = loan_applications(spark, data_dir)
+    return materialize(df.select("*", *derived_features()), "loan_all_features")
+
+
+def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each given or derived feature separates the target."""
+    return association.information_values(_all_features(spark, data_dir), TARGET, exclude=(ID,))
+
+
+def missingness_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the gaps of each column depend on every other column."""
+    return association.gap_causes(applications_once(spark, data_dir), exclude=(ID,))

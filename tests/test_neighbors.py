@@ -66,6 +66,19 @@ def test_lof_matches_brute_force(spark):
     assert (got["lof_score"] < 0).all()
 
 
+def test_lof_when_a_third_of_the_rows_are_one_point(spark):
+    rng = np.random.default_rng(6)
+    x = np.round(rng.normal(size=(450, 2)), 1)
+    x[rng.permutation(450)[:150]] = [0.3, -0.2]
+    ids = rng.permutation(450)
+    df = spark.createDataFrame([(int(i), *map(float, r)) for i, r in zip(ids, x)], "id long, a double, b double")
+    got = lof.lof_scores(df, "id", ["a", "b"], n_neighbors=12).toPandas().set_index("id").loc[ids]
+    want = brute_lof(x, ids, 12)
+    np.testing.assert_allclose(got["lof_score"].to_numpy(), want, rtol=1e-9)
+    edges = lof.knn_join(df.dropDuplicates(["a", "b"]), df, 12, ["a", "b"], "id")
+    assert edges.groupBy("nid").count().agg(F.max("count")).first()[0] < 150
+
+
 def test_lof_skips_incomplete_rows_and_tiny_tables(spark):
     df = spark.createDataFrame([(1, 1.0), (2, None), (3, 2.0), (4, 4.0)], "id long, x double")
     got = lof.lof_scores(df, "id", ["x"]).collect()
