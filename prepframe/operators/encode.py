@@ -125,15 +125,23 @@ class LabelTable:
         return df.join(known, col(code_column) == F.col("__code"), "left").drop("__code")
 
 
-def fit_label_table(df: DataFrame, column: str) -> LabelTable:
-    """Number the levels of a column: ranges of levels are numbered side by side, then shifted by the sizes before them."""
-    levels = df.where(~missing(df, column)).select(col(column).alias("level")).distinct()
-    ranges = materialize(levels.repartitionByRange("level").withColumn("part", F.spark_partition_id()), "label_levels")
+def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Different rows with their ``number`` in the given order, from 0.
+
+    Ranges of rows are numbered side by side, then shifted by the sizes of those before them.
+    """
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "levels")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row per range
     shifts = ranges.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
-    place = F.row_number().over(Window.partitionBy("part").orderBy("level")) - 1
-    codes = ranges.withColumn("place", place).join(F.broadcast(shifts), "part")
-    return LabelTable(column, codes.select("level", (F.col("place") + F.col("shift")).cast("int").alias("code")), ranges.count())
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+    numbered = ranges.withColumn("place", place).join(F.broadcast(shifts), "part")
+    return numbered.select(*rows.columns, (F.col("place") + F.col("shift")).alias("number"))
+
+
+def fit_label_table(df: DataFrame, column: str) -> LabelTable:
+    """Number the levels of a column."""
+    codes = _numbered(df.where(~missing(df, column)).select(col(column).alias("level")).distinct(), ["level"])
+    return LabelTable(column, codes.select("level", F.col("number").cast("int").alias("code")), codes.count())
 
 
 def binary_columns(df: DataFrame, columns: list[str] | None = None) -> list[str]:
@@ -233,3 +241,74 @@ def fit_rare_encoder(df: DataFrame, columns: list[str], rare_perc: float = 0.01)
     for c in frequent:
         frequent[c].sort()
     return RareEncoder(frequent, rare_perc)
+
+
+@dataclass
+class IndicatorTable:
+    """Numbered levels of several sources as a table (source, level, number), for 0/1 indicators with any number of levels.
+
+    Levels are numbered from 0 through all sources, in the order of the sources and then of the levels.
+    """
+    levels: DataFrame
+
+    def transform(self, df: DataFrame, id_col: str, sources: list[Column]) -> DataFrame:
+        """``id_col`` and ``indices``, the sorted numbers of all levels a row has; levels not seen at fit time add none."""
+        rows = _source_levels(df, sources, col(id_col).alias(id_col))
+        found = rows.join(self.levels, ["source", "level"]).groupBy(id_col).agg(F.array_sort(F.collect_set("number")).alias("indices"))
+        return (df.select(col(id_col)).join(found, id_col, "left")
+                .select(id_col, F.coalesce("indices", F.array().cast("array<long>")).alias("indices")))
+
+    def inverse_transform(self, encoded: DataFrame, id_col: str) -> DataFrame:
+        """A row (``id_col``, ``source``, ``level``) for every index."""
+        return (encoded.select(col(id_col), F.explode("indices").alias("number")).join(self.levels, "number").select(id_col, "source", "level"))
+
+
+def _source_levels(df: DataFrame, sources: list[Column], *keep: Column) -> DataFrame:
+    """A row for each level in the arrays ``sources``, whose place names the source; null levels are left out."""
+    def named(i: int) -> Column:
+        return F.transform(F.coalesce(sources[i], F.array().cast("array<string>")), lambda v: F.struct(F.lit(i).alias("source"), v.alias("level")))
+
+    each = [named(i) for i in range(len(sources))]
+    return df.select(*keep, F.explode(F.concat(*each)).alias("e")).select("*", "e.*").drop("e").where(F.col("level").isNotNull())
+
+
+def fit_indicators(df: DataFrame, sources: list[Column]) -> IndicatorTable:
+    """Number all levels found in the arrays of text ``sources``."""
+    levels = _source_levels(df, sources).distinct()
+    return IndicatorTable(_numbered(levels, ["source", "level"]).withColumn("number", F.col("number").cast("long")))
+
+
+@dataclass
+class TargetEncoder:
+    """Mean target of each level, overall (``means``) and among the rows outside each fold (``outside``).
+
+    Both are tables with the column's number ``c`` and ``level``; null is a level.
+    """
+    columns: list[str]
+    means: DataFrame
+    outside: DataFrame
+
+    def transform(self, df: DataFrame, fold: str) -> DataFrame:
+        """Replace each value by its level's mean target outside the row's fold. Only for the rows given at fit time."""
+        for i, c in enumerate(self.columns):
+            known = self.outside.where(F.col("c") == i).select(F.col("fold").alias("__fold"), F.col("level").alias("__level"), F.col("mean").alias("__mean"))
+            df = (df.join(known, (col(fold) == F.col("__fold")) & col(c).eqNullSafe(F.col("__level")), "left")
+                  .withColumn(c, F.col("__mean")).drop("__fold", "__level", "__mean"))
+        return df
+
+
+def fit_target_encoder(df: DataFrame, columns: list[str], target: str, fold: str) -> TargetEncoder:
+    """Learn mean targets per level. A level found in one fold only takes the mean of all rows outside it, null if none are left."""
+    cells = F.array(*[F.struct(F.lit(i).alias("c"), col(c).cast("string").alias("level")) for i, c in enumerate(columns)])
+    counts = materialize(df.select(col(fold).alias("fold"), col(target).cast("double").alias("t"), F.explode(cells).alias("e"))
+                         .groupBy("e.c", "e.level", "fold").agg(F.sum("t").alias("t"), F.count("t").alias("n")), "target_counts")
+    folds = counts.where("c = 0").groupBy("fold").agg(F.sum("t").alias("fold_t"), F.sum("n").alias("fold_n"))
+    every = folds.agg(F.sum("fold_t").alias("all_t"), F.sum("fold_n").alias("all_n"))
+    levels = counts.groupBy("c", "level").agg(F.sum("t").alias("level_t"), F.sum("n").alias("level_n"))
+    ratio = lambda t, n: F.when(n > 0, t / n)
+    level = levels.withColumnsRenamed({"c": "lc", "level": "ll"})
+    joined = (counts.join(level, (F.col("c") == F.col("lc")) & F.col("level").eqNullSafe(F.col("ll")))
+              .join(folds, "fold").join(F.broadcast(every)))  # one row
+    mean = F.coalesce(ratio(F.col("level_t") - F.col("t"), F.col("level_n") - F.col("n")), ratio(F.col("all_t") - F.col("fold_t"), F.col("all_n") - F.col("fold_n")))
+    outside = materialize(joined.select("c", "level", "fold", mean.alias("mean")), "target_means")
+    return TargetEncoder(columns, levels.select("c", "level", ratio(F.col("level_t"), F.col("level_n")).alias("mean")), outside)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepframe.functions.columns import col, numeric_columns
-from prepframe.operators import impute, lof, missing, outliers, profile, scale
-from prepframe.plans.common import write_table
+from prepframe.operators import components, impute, lof, missing, outliers, profile, scale
+from prepframe.plans.common import write_params, write_table
 from prepframe.session import materialize
 from prepframe.sources.tables import gems
 
@@ -91,3 +91,11 @@ def lof_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     table, th = _scored_gems(spark, data_dir)
     kept = table if th is None else table.where(F.col("lof_score") >= F.lit(th))
     return write_table(kept, "gems_lof_cleaned")
+
+
+def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every complete gem on the two directions in which the standardised measurements vary most."""
+    df = missing.complete_rows(gems(spark, data_dir), MEASUREMENTS)
+    found = components.fit_components(df, MEASUREMENTS, 2)
+    write_params(spark, "gem_components", found.to_dict())
+    return df.select(ID, *[c.alias(f"pc{i + 1}") for i, c in enumerate(found.scores())])

@@ -279,3 +279,17 @@ def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 def missingness_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the gaps of each column depend on every other column."""
     return association.gap_causes(applications_once(spark, data_dir), exclude=(ID,))
+
+
+def target_encoding(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Write the applications with each text category replaced by its target rate among applications of other folds.
+
+    The rates over all applications are stored too, to encode later ones.
+    """
+    df = applications_once(spark, data_dir)
+    texts = string_columns(df)
+    rows = df.select(ID, F.pmod(col(ID), F.lit(folds)).cast("int").alias("fold"), TARGET, *texts)
+    encoder = encode.fit_target_encoder(rows, texts, TARGET, "fold")
+    names = F.array(*[F.lit(c) for c in texts])
+    write_table(encoder.means.select(F.get(names, "c").alias("column_name"), "level", "mean"), "loan_target_rates")
+    return write_table(encoder.transform(rows, "fold"), "loan_applications_target_encoded")

@@ -311,3 +311,12 @@ def title_age_imputation(spark: SparkSession, data_dir: str, rare_perc: float =
                      F.coalesce(F.when(F.col("title_group").isNotNull(), mean(in_group)), mean(everyone)).alias("fill")))
     return (df.join(fills, F.col("title").eqNullSafe(F.col("known_title")))
             .select(ID, "title_group", "age", F.coalesce("age", "fill").alias("age_filled")))
+
+
+def cabin_ticket_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets and cabins of each passenger as positions of the 1s in one indicator vector; the numbered levels are stored."""
+    df = passengers(spark, data_dir)
+    sources = [F.array(col("ticket")), F.filter(F.split(col("cabin"), " "), lambda c: c != "")]
+    table = encode.fit_indicators(df, sources)
+    write_table(table.levels, "passenger_indicator_levels")
+    return table.transform(df, ID, sources)
