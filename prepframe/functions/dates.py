@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?\z"
 
 
-def parse_timestamp(c: Column) -> Column:
-    """Wall-clock ``timestamp_ntz`` from text, null when the text is not a valid time."""
+def parse_timestamp(c: Column, pattern: str | None = None) -> Column:
+    """Wall-clock ``timestamp_ntz`` from text, null when the text is not a valid time.
+
+    ``pattern`` names another format in Spark's letters, such as ``dd/MM/yyyy HH:mm``.
+    """
+    if pattern:
+        return F.when(F.try_to_timestamp(c, F.lit(pattern)).isNotNull(), F.to_timestamp_ntz(c, F.lit(pattern)))
     part = lambda i: F.regexp_extract(c, TIMESTAMP_PATTERN, i)
     ok = c.rlike(TIMESTAMP_PATTERN)
     has_time = F.length(part(4)) > 0
