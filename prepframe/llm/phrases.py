@@ -27,6 +27,7 @@ TOP = 2000
 COVERED_PERCENT = 80
 SCALE = 2_000_000
 MAP_BITS = 26
+SHARD_BYTES = 4_000_000  # text counted at once in a task
 _COUNTS = "lang string, phrase string, n long"
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -81,7 +82,7 @@ class _Shard:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, most_bytes=SHARD_BYTES):
         shard = _Shard(chunk.column("lang"), chunk.column("text"))
         if len(shard.ids):
             yield shard
