@@ -27,7 +27,7 @@ TOP = 2000
 COVERED_PERCENT = 80
 SCALE = 2_000_000
 MAP_BITS = 26
-SHARD_BYTES = 4_000_000  # text counted at once in a task
+SHARD_BYTES = 2_000_000  # text counted at once in a task
 _COUNTS = "lang string, phrase string, n long"
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -88,13 +88,18 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
             yield shard
 
 
+def _small(counts: pa.RecordBatch, rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """Cut counts into batches that take little memory on their way to Spark."""
+    return (counts.slice(i, rows) for i in range(0, counts.num_rows, rows))
+
+
 def _short_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in _shards(batches):
         yield shard.totals()
         at, code = np.arange(len(shard.ids)), shard.langs
         for words in (1, 2):
             at, code, counts = shard.longer(at, code, words)
-            yield counts
+            yield from _small(counts)
 
 
 def _long_phrases(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -104,7 +109,7 @@ def _long_phrases(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iter
         code = np.unique((shard.langs[at] * len(shard.kinds) + shard.ids[at]) * len(shard.kinds) + shard.ids[at + 1], return_inverse=True)[1]
         for words in range(3, MAX_WORDS + 1):
             at, code, counts = shard.longer(at, code, words)
-            yield counts
+            yield from _small(counts)
             further = good[np.minimum(at + words - 1, len(good) - 1)]
             at, code = at[further], code[further]
 
