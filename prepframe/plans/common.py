@@ -37,7 +37,17 @@ def read_params(spark: SparkSession, path: str) -> dict:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _hadoop_path(spark, path)
     return fs.exists(hpath)
+
+
+def rename_path(spark: SparkSession, old: str, new: str) -> None:
+    """Give a folder its final name in one step; ``new`` must not exist yet."""
+    fs, source = _hadoop_path(spark, old)
+    if not fs.rename(source, _hadoop_path(spark, new)[1]):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath

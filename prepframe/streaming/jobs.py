@@ -2,10 +2,11 @@
 
 Each job reads a table as a stream of files, drops re-delivered rows with a
 stateful ``dropDuplicates`` on the table's copy key, applies the same
-expressions as the batch job and appends to Parquet file sinks. Progress and
+expressions as the batch job and appends to Parquet tables. Progress and
 deduplication state live in the checkpoint folder, so a stopped job resumes
-where it left off: the file sink commits each micro-batch once, and rows seen
-before the stop are not emitted again.
+where it left off: each micro-batch is added once, and rows seen before the stop
+are not emitted again. Jobs with two outputs read their input and keep their
+state once; each batch then goes to both tables.
 
 Copies can arrive at any later time, so the deduplication state keeps every key
 seen; it is held in the RocksDB state store, which spills to disk and keeps
@@ -15,14 +16,16 @@ executor memory flat as the key set grows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from prepframe.functions.columns import clean_nan
 from prepframe.operators import encode, outliers
 from prepframe.plans import reviews as review_jobs
-from prepframe.plans.common import path_exists, read_params, write_params
+from prepframe.plans.common import path_exists, read_params, rename_path, write_params
 from prepframe.session import new_run_dir
 from prepframe.sources import manifest
 from prepframe.sources.tables import COPY_KEYS, loan_applications, table_stream_path
@@ -47,41 +50,66 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def _sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint))
+    return _start(df.writeStream.format("parquet").option("path", path), checkpoint, available_now)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def _tables_sink(df: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]], output_dir: str,
+                 checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Derive several tables from one stream and add each batch to each of them once.
+
+    A batch has a folder of its own in every table, which gets its name when it is whole. When a stopped
+    batch is repeated, folders already there stay and only missing ones are written.
+    """
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        try:
+            batch.count()  # also stores the stream's state, which a repeated batch needs even with nothing left to write
+            for name, derive in tables.items():
+                target = f"{output_dir}/{name}/batch-{number:09d}"
+                if not path_exists(spark, target):
+                    attempt = f"{output_dir}/{name}/_attempts/{uuid.uuid4().hex}"
+                    derive(batch).write.parquet(attempt)
+                    rename_path(spark, attempt, target)
+        finally:
+            batch.unpersist()
+
+    return _start(df.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """A table that a stream with several outputs has written so far; unfinished attempts are passed over."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(path)
+
+
 def start_manifest_ingest(spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str,
                           available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Typed passenger rows to ``output_dir/passengers`` and bad lines to ``output_dir/quarantine``."""
     _use_rocksdb(spark)
     lines = read_stream(spark, source, max_files_per_trigger).dropDuplicates(COPY_KEYS["manifest_lines"])
     parsed = manifest.parse_lines(manifest.data_lines(lines))
-    return [
-        _sink(manifest.good_rows(parsed), f"{output_dir}/passengers", f"{checkpoint_dir}/passengers",
-              available_now),
-        _sink(manifest.quarantined(parsed), f"{output_dir}/quarantine", f"{checkpoint_dir}/quarantine",
-              available_now),
-    ]
+    return _tables_sink(parsed, {"passengers": manifest.good_rows, "quarantine": manifest.quarantined},
+                        output_dir, checkpoint_dir, available_now)
 
 
 def start_review_features(spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str,
                           as_of: dt.date, available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Review date features to ``output_dir/features``, unparseable events to ``output_dir/quarantine``."""
     _use_rocksdb(spark)
     events = clean_nan(read_stream(spark, source, max_files_per_trigger)
                        .dropDuplicates(COPY_KEYS["course_reviews"]))
     parsed = review_jobs.parse_reviews(events)
-    return [
-        _sink(review_jobs.date_features(parsed, as_of), f"{output_dir}/features",
-              f"{checkpoint_dir}/features", available_now),
-        _sink(review_jobs.quarantine(parsed), f"{output_dir}/quarantine",
-              f"{checkpoint_dir}/quarantine", available_now),
-    ]
+    return _tables_sink(parsed, {"features": lambda batch: review_jobs.date_features(batch, as_of),
+                                 "quarantine": review_jobs.quarantine},
+                        output_dir, checkpoint_dir, available_now)
 
 
 # Columns whose infrequent levels the loan stream replaces by Rare.
@@ -139,17 +167,17 @@ def await_all(queries: list[StreamingQuery]) -> None:
 def manifest_ingest_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the manifest lines through the ingest and return the appended passenger rows."""
     run = run_dir or new_run_dir(spark, "manifest_stream")
-    await_all(start_manifest_ingest(spark, table_stream_path(spark, data_dir, "manifest_lines"), f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out/passengers")
+    await_all([start_manifest_ingest(spark, table_stream_path(spark, data_dir, "manifest_lines"), f"{run}/out", f"{run}/checkpoint")])
+    return read_batches(spark, f"{run}/out/passengers")
 
 
 def review_date_features_stream(spark: SparkSession, data_dir: str, as_of: dt.date = review_jobs.AS_OF,
                                 run_dir: str | None = None) -> DataFrame:
     """Stream the review events through the date-feature job and return the feature rows."""
     run = run_dir or new_run_dir(spark, "review_stream")
-    await_all(start_review_features(spark, table_stream_path(spark, data_dir, "course_reviews"), f"{run}/out",
-                                    f"{run}/checkpoint", as_of))
-    return spark.read.parquet(f"{run}/out/features")
+    await_all([start_review_features(spark, table_stream_path(spark, data_dir, "course_reviews"), f"{run}/out",
+                                     f"{run}/checkpoint", as_of)])
+    return read_batches(spark, f"{run}/out/features")
 
 
 def loan_fitted_transform_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from prepframe.plans import manifests, reviews
+from prepframe.sources import manifest
 from prepframe.sources.tables import read_table
 from prepframe.streaming import jobs
 
@@ -32,21 +35,45 @@ def test_manifest_stream_survives_restart_and_redelivery(spark, sf0001, scratch_
     # first run sees half of the files, then stops
     for i in (1, 2):
         spark.read.parquet(f"{staged}/batch={i:03d}").write.parquet(f"{source}/part={i:03d}")
-    jobs.await_all(jobs.start_manifest_ingest(spark, source, out, ckpt, max_files_per_trigger=1))
+    jobs.await_all([jobs.start_manifest_ingest(spark, source, out, ckpt, max_files_per_trigger=1)])
     # after the restart the rest arrives, plus one folder delivered a second time
     for i in (3, 4):
         spark.read.parquet(f"{staged}/batch={i:03d}").write.parquet(f"{source}/part={i:03d}")
     spark.read.parquet(f"{staged}/batch=001").write.parquet(f"{source}/part=005")
-    jobs.await_all(jobs.start_manifest_ingest(spark, source, out, ckpt, max_files_per_trigger=1))
-    got = spark.read.parquet(f"{out}/passengers")
+    jobs.await_all([jobs.start_manifest_ingest(spark, source, out, ckpt, max_files_per_trigger=1)])
+    got = jobs.read_batches(spark, f"{out}/passengers")
     want = manifests.csv_ingest(spark, sf0001)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert got.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
-    quarantined = spark.read.parquet(f"{out}/quarantine")
+    quarantined = jobs.read_batches(spark, f"{out}/quarantine")
     assert quarantined.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
 
 
+def test_stop_between_two_tables_loses_and_repeats_nothing(spark, sf0001, scratch_dir, monkeypatch):
+    source, out, ckpt = (f"{scratch_dir}/{name}" for name in ("source", "out", "ckpt"))
+    lines = read_table(spark, sf0001, "manifest_lines")
+    lines.write.parquet(f"{source}/part=1")
+
+    def stop(parsed):
+        raise RuntimeError("stopped before the second table")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.manifest, "quarantined", stop)
+        with pytest.raises(StreamingQueryException):
+            jobs.await_all([jobs.start_manifest_ingest(spark, source, out, ckpt)])
+    written = set(jobs.read_batches(spark, f"{out}/passengers").inputFiles())
+    jobs.await_all([jobs.start_manifest_ingest(spark, source, out, ckpt)])
+    assert written and written == set(jobs.read_batches(spark, f"{out}/passengers").inputFiles())
+    lines.write.parquet(f"{source}/part=2")  # all lines come again, and are known from before the stop
+    jobs.await_all([jobs.start_manifest_ingest(spark, source, out, ckpt)])
+    parsed = manifests.parsed_lines(spark, sf0001)
+    for name, part in (("passengers", manifest.good_rows), ("quarantine", manifest.quarantined)):
+        got, want = jobs.read_batches(spark, f"{out}/{name}"), part(parsed)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
 def test_review_stream_matches_batch_after_restart(spark, sf0001, scratch_dir):
     events = read_table(spark, sf0001, "course_reviews")
     source = f"{scratch_dir}/source"
@@ -54,12 +81,12 @@ def test_review_stream_matches_batch_after_restart(spark, sf0001, scratch_dir):
     as_of = dt.date(2025, 1, 1)
     out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
     spark.read.parquet(f"{source}_all/batch=001").write.parquet(f"{source}/part=1")
-    jobs.await_all(jobs.start_review_features(spark, source, out, ckpt, as_of))
+    jobs.await_all([jobs.start_review_features(spark, source, out, ckpt, as_of)])
     # the second batch is sent twice
     for i, part in enumerate(("batch=002", "batch=003", "batch=002"), start=2):
         spark.read.parquet(f"{source}_all/{part}").write.parquet(f"{source}/part={i}")
-    jobs.await_all(jobs.start_review_features(spark, source, out, ckpt, as_of))
-    got = spark.read.parquet(f"{out}/features")
+    jobs.await_all([jobs.start_review_features(spark, source, out, ckpt, as_of)])
+    got = jobs.read_batches(spark, f"{out}/features")
     want = reviews.review_date_features(spark, sf0001, as_of=as_of)
     assert got.count() == want.count() == got.select("review_id").distinct().count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
