@@ -40,20 +40,17 @@ def table_info(df: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct non-null values per column, and whether the column holds a missing value.
 
-    Rows are unpivoted to (column, value) pairs and aggregated twice; partial
-    aggregation collapses repeated values before the shuffle, so a skewed value
-    costs one row per partition.
+    Rows are unpivoted to one entry per column and aggregated twice. Whole numbers
+    are marks in a bit map: 64 neighbouring numbers share an entry, so ids and
+    amounts cost a fraction of a row each. Other values are entries of their own.
+    Partial aggregation merges entries before the shuffle, so a skewed value costs
+    one row per partition.
     """
     columns = list(df.columns) if columns is None else list(columns)
-    pairs = [F.struct(F.lit(i).alias("pos"),
-                      F.when(~missing(df, c), _distinct_key(df, c)).alias("value"))
-             for i, c in enumerate(columns)]
     names = F.array(*[F.lit(c) for c in columns])
-    per_value = (df.select(_stack(pairs))
-                 .distinct())
-    counts = (per_value.groupBy("pos")
-              .agg(F.count("value").alias("n_distinct"),
-                   F.max(F.col("value").isNull()).alias("has_null")))
+    counts = (_value_entries(df, columns).groupBy("pos")
+              .agg(F.sum("n_values").alias("n_distinct"),
+                   F.max(F.col("n_values") == 0).alias("has_null")))
     return (_per_column(df, columns, counts)
             .select(F.element_at(names, F.col("pos") + 1).alias("column_name"), "pos",
                     F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
@@ -66,6 +63,35 @@ def _per_column(df: DataFrame, columns: list[str], counts: DataFrame) -> DataFra
     return positions.join(counts, "pos", "left")
 
 
+def _value_entries(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Entries (pos, text, block) with ``n_values``, the number of different values each stands for.
+
+    A whole number n is bit n mod 64 of block n div 64; a missing value is an entry without text and block.
+    """
+    def entry(pos: int, name: str) -> Column:
+        whole = _whole_number(df, name)
+        present = ~missing(df, name)
+        text = F.when(present & whole.isNull(), _distinct_key(df, name))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), whole.bitwiseAND(63).cast("int"))
+        return F.struct(F.lit(pos).alias("pos"), text.alias("text"),
+                        F.when(present, F.shiftright(whole, 6)).alias("block"), F.when(present, bit).alias("bit"))
+
+    return (df.select(_stack([entry(i, c) for i, c in enumerate(columns)]))
+            .groupBy("pos", "text", "block").agg(F.bit_or("bit").alias("bits"))
+            .withColumn("n_values", F.coalesce(F.bit_count("bits"), F.col("text").isNotNull().cast("int"))))
+
+
+def _whole_number(df: DataFrame, name: str) -> Column:
+    """The value as a long where it is a whole number that its type holds exactly, else null."""
+    kind, c = df.schema[name].dataType, col(name)
+    if isinstance(kind, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return c.cast("long")
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        number = c.try_cast("long")
+        return F.when((F.abs(c) < 2.0 ** 53) & (number.cast("double") == c), number)
+    return F.lit(None).cast("long")
+
+
 def _distinct_key(df: DataFrame, name: str) -> Column:
     dt = df.schema[name].dataType
     c = col(name)

@@ -119,6 +119,18 @@ def test_rare_levels_from_recorded_counts(spark):
     assert sorted(enc.frequent["lv"]) == ["L0", "L1", "L2", "L3"]
 
 
+def test_distinct_counts_of_whole_numbers_fractions_and_text(spark):
+    whole = [None, 0, 1, -1, 63, 64, -63, -64, -65, 2**53, 2**53 + 1, 2**63 - 1, -2**63, *range(-500, 500, 7), 64]
+    real = [None, math.nan, 0.0, -0.0, 0.5, -0.5, 64.0, -64.0, 2.0**53, 2.0**53 + 2, 1e300, math.inf, -math.inf, 2.0**63, 3.0, 3.0]
+    words = [None, "", "0", "a", "A", "a"]
+    n = len(whole)
+    rows = [(i, x, y, z) for i, x, y, z in zip(range(n), whole, real + [7.0] * n, words + ["b"] * n)]
+    found = {r["column_name"]: (r["n_distinct"], r["has_null"])
+             for r in profile.distinct_counts(spark.createDataFrame(rows, "i int, whole long, real double, word string")).collect()}
+    assert found == {"i": (n, False), "whole": (len(set(whole)) - 1, True),
+                     "real": (len({x for x in real + [7.0] if x is not None and not math.isnan(x)}), True), "word": (5, True)}
+
+
 def test_value_counts_and_distinct_counts(spark):
     rows = [("S",)] * 644 + [("C",)] * 168 + [("Q",)] * 77 + [(None,)] * 2
     df = spark.createDataFrame(rows, "embarked string")
