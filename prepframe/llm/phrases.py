@@ -86,6 +86,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
         shard = _Shard(chunk.column("lang"), chunk.column("text"))
         if len(shard.ids):
             yield shard
+        pa.default_memory_pool().release_unused()  # what a shard took goes back to the system before the next one
 
 
 def _small(counts: pa.RecordBatch, rows: int = 20_000) -> Iterator[pa.RecordBatch]:

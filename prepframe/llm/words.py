@@ -32,14 +32,13 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", most_by
     """Cut batches so that each holds about ``most_bytes`` of text; a longer text stands alone. Null texts become empty."""
     for batch in batches:
         i = batch.schema.get_field_index(column)
-        texts = pc.fill_null(batch.column(i).cast(pa.binary()), b"")
-        batch = batch.set_column(i, column, texts)
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(i)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         begin = 0
         while begin < batch.num_rows:
             before = ends[begin - 1] if begin else 0
             end = max(begin + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
-            yield batch.slice(begin, end - begin)
+            chunk = batch.slice(begin, end - begin)
+            yield chunk.set_column(i, column, pc.fill_null(chunk.column(i).cast(pa.binary()), b""))
             begin = end
 
 
