@@ -96,6 +96,21 @@ def test_knn_impute_worked_example(spark):
     assert got[1] == 10.0
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "nan_euclidean"])
+def test_search_in_a_cell_drops_far_pairs_and_no_near_one(metric):
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(5000, 3)), 2) + 1e6          # far from zero, where a matrix product rounds coarsely
+    if metric == "nan_euclidean":
+        x[:, 1:][rng.random((5000, 2)) < 0.2] = np.nan
+    q = x[:300]
+    i, j = neighbors._near_pairs(q, np.full(300, np.inf), x, 7, metric)
+    d = neighbors._distances(q, x, metric)
+    kept = np.zeros(d.shape, dtype=bool)
+    kept[i, j] = True
+    assert kept[d <= np.sort(d, axis=1)[:, 6:7]].all()
+    assert kept.sum() < 0.1 * kept.size
+
+
 def test_knn_impute_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     n = 400
