@@ -66,6 +66,25 @@ def test_lof_matches_brute_force(spark):
     assert (got["lof_score"] < 0).all()
 
 
+def test_lof_over_many_cells_keeps_rows_and_not_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = np.vstack([np.round(rng.normal(size=(760, 2)), 2), rng.normal(loc=30, size=(40, 2))])
+    ids = rng.permutation(800)
+    df = spark.createDataFrame([(int(i), *map(float, r)) for i, r in zip(ids, x)], "id long, a double, b double")
+    written, write = {}, lof.materialize
+
+    def counted(table, label):
+        out = write(table, label)
+        written[label] = out.count()
+        return out
+
+    monkeypatch.setattr(lof, "materialize", counted)
+    monkeypatch.setattr(lof, "CELL_ROWS", 128, raising=False)
+    got = lof.lof_scores(df, "id", ["a", "b"], n_neighbors=20).toPandas().set_index("id").loc[ids]
+    np.testing.assert_allclose(got["lof_score"].to_numpy(), brute_lof(x, ids, 20), rtol=1e-9)
+    assert max(written.values()) < 3 * 800     # 20 neighbours each would be 16,000
+
+
 def test_lof_when_a_third_of_the_rows_are_one_point(spark):
     rng = np.random.default_rng(6)
     x = np.round(rng.normal(size=(450, 2)), 1)
