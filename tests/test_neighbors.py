@@ -273,3 +273,21 @@ def test_candidates_grow_far_more_slowly_than_the_data(spark, gaps):
         return near.join(sizes, "cell").agg({"count": "sum"}).first()[0] / whole.count()
 
     assert candidates(16_000) < 3 * candidates(2_000)
+
+
+def test_imputation_does_not_split_donors_by_the_missing_column(spark, monkeypatch):
+    """Receivers lack the target, so cells along it would all be visited; equal donors are kept once for each of the k nearest."""
+    rng = np.random.default_rng(4)
+    rows = [(i, float(i % 3), None if i % 4 == 0 else float(rng.integers(0, 1000))) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    searched, build = [], neighbors.build_cells
+
+    def seen(data, features, block_size):
+        searched.append((features, data.count()))
+        return build(data, features, block_size)
+
+    monkeypatch.setattr(neighbors, "build_cells", seen)
+    got = {r["id"]: r["b_knn"] for r in impute.knn_impute(df, "id", "b", ["a", "b"], k=5).collect()}
+    assert searched == [(["x0"], 15)]
+    for i in (0, 4, 8):
+        assert got[i] == pytest.approx(np.mean([b for _, a, b in rows if b is not None and a == i % 3][:5]))
