@@ -291,3 +291,14 @@ def test_imputation_does_not_split_donors_by_the_missing_column(spark, monkeypat
     assert searched == [(["x0"], 15)]
     for i in (0, 4, 8):
         assert got[i] == pytest.approx(np.mean([b for _, a, b in rows if b is not None and a == i % 3][:5]))
+
+
+def test_cells_take_few_passes_over_the_data(spark, monkeypatch):
+    x = np.random.default_rng(1).random((3000, 2))
+    rows = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "__id long, a double, b double")
+    written, write = [], neighbors.materialize
+    monkeypatch.setattr(neighbors, "materialize", lambda df, label: written.append(label) or write(df, label))
+    cells, levels = neighbors.build_cells(rows, ["a", "b"], 20)
+    assert len(levels) > 4 and written.count("knn_data") == 1
+    assert [level.agg(F.sum("n")).first()[0] for level in levels] == [3000] * len(levels)
+    assert cells.groupBy("cell").count().agg(F.max("count")).first()[0] <= 20
