@@ -7,6 +7,10 @@ wide table becomes more rows, not more jobs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +44,7 @@ def table_info(df: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct non-null values per column, and whether the column holds a missing value.
 
-    Rows are unpivoted to one entry per column and aggregated twice. Whole numbers
+    Values are unpivoted to entries of their column and aggregated twice. Whole numbers
     are marks in a bit map: 64 neighbouring numbers share an entry, so ids and
     amounts cost a fraction of a row each. Other values are entries of their own.
     Partial aggregation merges entries before the shuffle, so a skewed value costs
@@ -64,32 +68,53 @@ def _per_column(df: DataFrame, columns: list[str], counts: DataFrame) -> DataFra
 
 
 def _value_entries(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Entries (pos, text, block) with ``n_values``, the number of different values each stands for.
+    """Entries (pos, text, number, block) with ``n_values``, the number of different values each stands for.
 
-    A whole number n is bit n mod 64 of block n div 64; a missing value is an entry without text and block.
+    A whole number n is bit n mod 64 of block n div 64; other numbers are kept as they are, all else as text. A missing
+    value is an entry without any of them. Each batch of rows names its values once, so that columns of few values cost
+    next to nothing.
     """
-    def entry(pos: int, name: str) -> Column:
-        whole = _whole_number(df, name)
-        present = ~missing(df, name)
-        text = F.when(present & whole.isNull(), _distinct_key(df, name))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), whole.bitwiseAND(63).cast("int"))
-        return F.struct(F.lit(pos).alias("pos"), text.alias("text"),
-                        F.when(present, F.shiftright(whole, 6)).alias("block"), F.when(present, bit).alias("bit"))
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.concat_tables([_batch_entries(i, c) for i, c in enumerate(batch.columns)]).combine_chunks().to_batches()
 
-    return (df.select(_stack([entry(i, c) for i, c in enumerate(columns)]))
-            .groupBy("pos", "text", "block").agg(F.bit_or("bit").alias("bits"))
-            .withColumn("n_values", F.coalesce(F.bit_count("bits"), F.col("text").isNotNull().cast("int"))))
+    return (df.select(*[_comparable(df, c).alias(f"c{i}") for i, c in enumerate(columns)])
+            .mapInArrow(entries, "pos int, text string, number double, block long, bits long")
+            .groupBy("pos", "text", "number", "block").agg(F.bit_or("bits").alias("bits"))
+            .withColumn("n_values", F.coalesce(F.bit_count("bits"), (F.col("text").isNotNull() | F.col("number").isNotNull()).cast("int"))))
 
 
-def _whole_number(df: DataFrame, name: str) -> Column:
-    """The value as a long where it is a whole number that its type holds exactly, else null."""
+def _comparable(df: DataFrame, name: str) -> Column:
+    """The value as a long, a double or text, null where it is missing."""
     kind, c = df.schema[name].dataType, col(name)
     if isinstance(kind, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return c.cast("long")
     if isinstance(kind, (T.FloatType, T.DoubleType)):
-        number = c.try_cast("long")
-        return F.when((F.abs(c) < 2.0 ** 53) & (number.cast("double") == c), number)
-    return F.lit(None).cast("long")
+        return F.when(~missing(df, name), c.cast("double"))
+    return _distinct_key(df, name)
+
+
+def _batch_entries(pos: int, column: pa.Array) -> pa.Table:
+    """The different values of a batch's column as entries of ``_value_entries``."""
+    found = column.unique()
+    present = found.drop_null()
+    text, number, whole = pa.array([], pa.string()), np.empty(0), np.empty(0, dtype=np.int64)
+    if pa.types.is_int64(found.type):
+        whole = present.to_numpy(zero_copy_only=False)
+    elif pa.types.is_float64(found.type):
+        values = present.to_numpy(zero_copy_only=False)
+        exact = (np.abs(values) < 2.0 ** 53) & (values == np.floor(values))
+        number, whole = values[~exact], values[exact].astype(np.int64)
+    else:
+        text = present.cast(pa.string())
+    whole = np.sort(whole)
+    blocks, starts = np.unique(whole >> 6, return_index=True)
+    marks = np.left_shift(np.uint64(1), (whole & 63).astype(np.uint64)).view(np.int64)
+    bits = np.bitwise_or.reduceat(marks, starts) if len(whole) else marks
+    counts = [len(text), len(number), len(blocks), min(found.null_count, 1)]
+    place = lambda at, values: pa.concat_arrays([pa.nulls(sum(counts[:at]), values.type), values, pa.nulls(sum(counts[at + 1:]), values.type)])
+    return pa.table({"pos": pa.array(np.full(sum(counts), pos, dtype=np.int32)), "text": place(0, text), "number": place(1, pa.array(number)),
+                     "block": place(2, pa.array(blocks)), "bits": place(2, pa.array(bits))})
 
 
 def _distinct_key(df: DataFrame, name: str) -> Column:

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,12 @@ def test_distinct_counts_of_whole_numbers_fractions_and_text(spark):
                      "real": (len({x for x in real + [7.0] if x is not None and not math.isnan(x)}), True), "word": (5, True)}
 
 
+def test_a_batch_names_each_of_its_values_once():
+    kinds, ids, parts = pa.array(["a", "b", None, "a"] * 2500), pa.array(range(-6400, 6400)), pa.array([0.5, 0.5, 2.0, None])
+    rows = [profile._batch_entries(i, c).num_rows for i, c in enumerate((kinds, ids, parts))]
+    assert rows == [3, 200, 3]
+
+
 def test_value_counts_and_distinct_counts(spark):
     rows = [("S",)] * 644 + [("C",)] * 168 + [("Q",)] * 77 + [(None,)] * 2
     df = spark.createDataFrame(rows, "embarked string")
