@@ -52,8 +52,9 @@ def _cell(field: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 12 typed columns and a ``good`` flag to (file_name, line_no, line) rows of data lines."""
-    parsed = lines.withColumn("__f", F.from_csv(F.col("line"), _SCHEMA, _OPTIONS))
-    cells = [_cell(F.col(f"__f.f{i}")) for i in range(len(HEADER))]
+    # inline() splits each line once; as a plain column it would be split again for every use of a cell
+    parsed = lines.select("*", F.inline(F.array(F.from_csv(F.col("line"), _SCHEMA, _OPTIONS))))
+    cells = [_cell(F.col(f"f{i}")) for i in range(len(HEADER))]
     count_ok = field_count(F.col("line")) == len(HEADER)
     typed = []
     checks = F.lit(True)

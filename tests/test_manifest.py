@@ -30,6 +30,12 @@ def test_parse_manifest_lines(spark):
     assert good[4]["cabin"] is None and good[4]["embarked"] is None
 
 
+def test_each_line_is_split_once(spark, capsys):
+    parsed = manifest.parse_lines(spark.createDataFrame(LINES[:1], "file_name string, line_no int, line string"))
+    manifest.good_rows(parsed).explain()
+    assert capsys.readouterr().out.count("from_csv") == 1
+
+
 def test_every_missing_token_reads_as_null(spark):
     tokens = [""] + manifest.MISSING_TOKENS
     rows = [("t.csv", i + 2, f"{i},1,2,\"N, Mr. T\",male,{t},0,0,T{i},{t},{t},S") for i, t in enumerate(tokens)]
