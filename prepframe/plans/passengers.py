@@ -214,13 +214,12 @@ def age_pclass(df: DataFrame) -> Column:
     return col("age") * col("pclass")
 
 
-def feature_frame(df: DataFrame) -> DataFrame:
-    """The derived passenger features, keyed by passenger_id."""
+def feature_list(df: DataFrame) -> list[Column]:
+    """The derived passenger features as columns of ``df``."""
     ap = age_pclass(df)
     binner = scale.fit_quantile_bins(df, ap, 4, AGE_PCLASS_LABELS)
     name = col("name")
-    return df.select(
-        ID,
+    return [
         (~is_missing(df, "cabin")).cast("int").alias("cabin_bool"),
         F.when(col("sibsp") + col("parch") == 0, F.lit("YES")).otherwise(F.lit("NO")).alias("is_alone"),
         text.char_count(name).cast("int").alias("name_count"),
@@ -230,7 +229,12 @@ def feature_frame(df: DataFrame) -> DataFrame:
         ap.cast("double").alias("age_pclass"),
         (col("sibsp") + col("parch") + 1).cast("int").alias("family_size"),
         sex_age_band(col("age"), col("sex")).alias("sex_cat"),
-        binner.label_column(ap).alias("age_pclass_cut"))
+        binner.label_column(ap).alias("age_pclass_cut")]
+
+
+def feature_frame(df: DataFrame) -> DataFrame:
+    """The derived passenger features, keyed by passenger_id."""
+    return df.select(ID, *feature_list(df))
 
 
 def feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

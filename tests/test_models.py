@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from prepframe.plans import models
+from prepframe.plans import models, passengers
 
 
 def test_rows_of_a_training_task_stay_bounded(spark):
@@ -13,3 +13,13 @@ def test_rows_of_a_training_task_stay_bounded(spark):
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 5000 and max(sizes) <= 600
     assert models.limit_task_rows(df, 5000).rdd.getNumPartitions() == 1
+
+
+def test_derived_features_are_added_without_a_join(spark, capsys):
+    # passengers made up for the test
+    rows = [(i, f"Doe, Mr. N{i}", "male", 3, float(20 + i), 0, i % 2, None) for i in range(8)]
+    people = spark.createDataFrame(rows, "passenger_id long, name string, sex string, pclass int, age double, sibsp int, parch int, cabin string")
+    derived = people.select("*", *passengers.feature_list(people))
+    derived.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert {(r["passenger_id"], r["title"], r["family_size"]) for r in derived.collect()} == {(i, "Mr", 1 + i % 2) for i in range(8)}
