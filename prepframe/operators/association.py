@@ -7,6 +7,10 @@ these counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,26 +19,41 @@ from prepframe.operators.profile import NUMERIC, Roles, fit_roles
 from prepframe.operators.quantiles import exact_quantiles
 
 
-def _bins(df: DataFrame, columns: list[str], roles: Roles) -> list[Column]:
-    """The bin of each column's value as text, null for missing values."""
-    numeric = [c for c in columns if roles.info[c][2] == NUMERIC]
-    quartiles, _, _ = exact_quantiles(df, numeric, [0.25, 0.5, 0.75])
+def _bin_counts(df: DataFrame, columns: list[str], roles: Roles, outcomes: list[Column]) -> DataFrame:
+    """Per column (``c`` is its number) and bin: rows ``n`` and, per outcome, the rows where it is true (``hits``).
+
+    Bins are text, null for missing values. Each batch of rows is counted by itself first, so only a few rows for each bin
+    are grouped.
+    """
+    quartiles, _, _ = exact_quantiles(df, [c for c in columns if roles.info[c][2] == NUMERIC], [0.25, 0.5, 0.75])
+    edges = [[q for q in quartiles[c] if q is not None] if c in quartiles else None for c in columns]
+    flags = [f"o{i}" for i in range(len(outcomes))]
 
-    def one(c: str) -> Column:
+    def value(c: str) -> Column:
         if c in quartiles:
-            below = [(col(c).cast("double") > F.lit(q)).cast("int") for q in quartiles[c] if q is not None]
-            return sum(below, F.lit(0)).cast("string")
+            return col(c).cast("double")
         return (col(c) + F.lit(0.0) if is_float_type(field_type(df, c)) else col(c)).cast("string")  # -0.0 and 0.0 are one value
 
-    return [F.when(col(c).isNotNull(), one(c)) for c in columns]
-
-
-def _bin_counts(df: DataFrame, columns: list[str], roles: Roles, outcomes: list[Column]) -> DataFrame:
-    """Per column (``c`` is its number) and bin: rows ``n`` and, per outcome, the rows where it is true (``hits``)."""
-    cells = F.array(*[F.struct(F.lit(i).alias("c"), b.alias("bin")) for i, b in enumerate(_bins(df, columns, roles))])
-    flags = [o.cast("long").alias(f"o{i}") for i, o in enumerate(outcomes)]
-    rows = df.select(F.explode(cells).alias("cell"), *flags)
-    return (rows.groupBy("cell.c", "cell.bin").agg(F.count("*").alias("n"), F.array(*[F.sum(f"o{i}") for i in range(len(outcomes))]).alias("hits")))
+    def coded(values: pa.Array, cuts: list[float] | None) -> tuple[np.ndarray, pa.Array]:
+        """The number of each row's bin, and the bins."""
+        if cuts is None:
+            bins = values.dictionary_encode(null_encoding="encode")
+            return bins.indices.to_numpy(), bins.dictionary.cast(pa.string())
+        numbers = values.to_numpy(zero_copy_only=False).astype(float)
+        return np.where(np.isnan(numbers), len(cuts) + 1, np.searchsorted(cuts, numbers)), pa.array([*map(str, range(len(cuts) + 1)), None], pa.string())
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            true = [np.flatnonzero(batch[o].fill_null(False).to_numpy(zero_copy_only=False)) for o in flags]
+            for c, cuts in enumerate(edges):
+                code, bins = coded(batch[f"v{c}"], cuts)
+                count = lambda rows: pa.array(np.bincount(rows, minlength=len(bins)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(bins), c, dtype=np.int32)), bins, count(code), *[count(code[rows]) for rows in true]],
+                                                 names=["c", "bin", "n", *flags])
+
+    rows = df.select(*[value(c).alias(f"v{i}") for i, c in enumerate(columns)], *[o.alias(f) for o, f in zip(outcomes, flags)])
+    return (rows.mapInArrow(counted, ", ".join(["c int, bin string, n long", *[f"{f} long" for f in flags]])).where("n > 0")
+            .groupBy("c", "bin").agg(F.sum("n").alias("n"), F.array(*[F.sum(f) for f in flags]).alias("hits")))
 
 
 def information_values(df: DataFrame, target: str, exclude: tuple[str, ...] = ()) -> DataFrame:

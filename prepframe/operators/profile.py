@@ -90,7 +90,7 @@ def _comparable(df: DataFrame, name: str) -> Column:
     if isinstance(kind, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return c.cast("long")
     if isinstance(kind, (T.FloatType, T.DoubleType)):
-        return F.when(~missing(df, name), c.cast("double"))
+        return F.when(~missing(df, name), c.cast("double") + F.lit(0.0))  # -0.0 and 0.0 are one value
     return _distinct_key(df, name)
 
 
@@ -177,33 +177,35 @@ def approx_column_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20, rsd:
                               cat_th, car_th).alias("role")).orderBy("pos").drop("pos")
 
 
-# Columns whose sketch estimate is below this get an exact count; far above any role threshold.
+# Columns with fewer values than this get an exact count; far above any role threshold.
 SMALL_DISTINCT_LIMIT = 200
 
 
 def small_distinct_counts(df: DataFrame, columns: list[str] | None = None,
                           limit: int = SMALL_DISTINCT_LIMIT) -> dict[str, int | None]:
-    """Exact distinct non-null counts for low-cardinality columns, None for the others.
+    """Exact distinct non-null counts for columns with fewer than ``limit`` values, None for the others.
 
-    A first aggregate estimates every column with a small HyperLogLog sketch; a
-    second collects the distinct values of the columns estimated under
-    ``limit`` (so each set stays small) and counts them exactly. A column
-    estimated above ``limit`` has far more than ``limit / 2`` values, which is
-    all a role or encoding decision needs. Neither pass unpivots the table.
+    One pass: each task keeps the different values of a column until they reach ``limit``, which is all a role or
+    encoding decision needs.
     """
     columns = list(df.columns) if columns is None else list(columns)
     if not columns:
         return {}
-    est = df.agg(*[F.approx_count_distinct(F.when(~missing(df, c), col(c)), 0.05).alias(f"e{i}")
-                   for i, c in enumerate(columns)]).first()
-    small = [(i, c) for i, c in enumerate(columns) if est[f"e{i}"] < limit]
-    out: dict[str, int | None] = {c: None for c in columns}
-    if small:
-        sets = df.agg(*[F.size(F.collect_set(F.when(~missing(df, c), _distinct_key(df, c)))).alias(f"s{i}")
-                        for i, c in small]).first()
-        for i, c in small:
-            out[c] = int(sets[f"s{i}"])
-    return out
+
+    def first_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, pa.Array] = {}
+        for batch in batches:
+            for i, values in enumerate(batch.columns):
+                if i not in seen or len(seen[i]) < limit:
+                    found = values.unique().drop_null()
+                    seen[i] = (pa.concat_arrays([seen[i], found]).unique() if i in seen else found)[:limit]
+        for i, found in seen.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), i, dtype=np.int32)), found.cast(pa.string())], names=["pos", "value"])
+
+    counts = (df.select(*[_comparable(df, c).alias(f"c{i}") for i, c in enumerate(columns)])
+              .mapInArrow(first_values, "pos int, value string").groupBy("pos").agg(F.count_distinct("value").alias("n")))
+    found = {r["pos"]: r["n"] for r in counts.collect()}
+    return {c: n if (n := found.get(i, 0)) < limit else None for i, c in enumerate(columns)}
 
 
 def role_for(data_type: str, n_distinct: int | None, cat_th: int = 10, car_th: int = 20) -> str:

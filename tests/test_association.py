@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from prepframe.operators import association, prepare
+from prepframe.operators import association, prepare, profile
 from prepframe.plans import loans
 
 
@@ -42,6 +42,18 @@ def test_information_values_equal_plain_counting(spark, rows):
     assert association.information_values(df.limit(0), "target").count() == 0
 
 
+def test_bins_are_counted_without_a_row_for_each_cell(spark, rows, capsys):
+    df = spark.createDataFrame(rows, "id long, target int, number double, kind string, same int")
+    association.information_values(df, "target", exclude=("id",)).explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
+def test_few_values_are_counted_exactly_up_to_the_limit(spark):
+    values = [(i % 4, i % 5, (0.0, -0.0, math.nan, 1.5)[i % 4], None) for i in range(100)]
+    df = spark.createDataFrame(values, "a int, b int, c double, d string").repartition(3)
+    assert profile.small_distinct_counts(df, limit=5) == {"a": 4, "b": None, "c": 2, "d": 0}
+
+
 def test_gap_causes_of_known_rows(spark, rows):
     df = spark.createDataFrame(rows, "id long, target int, number double, kind string, same int")
     got = {(r["gap_column"], r["other_column"]): r for r in association.gap_causes(df, exclude=("id",)).collect()}
